@@ -1,0 +1,22 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ..session import BROADCAST_ROW_LIMIT
+
+
+def row_count_at_most(df: DataFrame, limit: int) -> bool:
+    """True when ``df`` has at most ``limit`` rows (reads at most limit + 1 rows)."""
+    return df.limit(limit + 1).count() <= limit
+
+
+def broadcast_if_bounded(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``df`` marked for broadcast when its row count is proven small.
+
+    Above the limit the frame is returned unmarked, so the join shuffles both
+    sides on the key (adaptive execution may still split skewed keys).
+    """
+    return F.broadcast(df) if row_count_at_most(df, limit) else df
