@@ -18,12 +18,22 @@ from ..functions.dates import sheet_date
 from ..functions.numbers import nan_to_null, parse_number
 from ..functions.text import is_missing, missing_to_null
 from ..schema import (
-    DATE_COLUMNS, NUMBER_TEXT_COLUMNS, SITE_COLUMNS, TEXT_COLUMNS, UNKNOWN_CITY,
-    UNKNOWN_STATE,
+    DATE_COLUMNS, NUMBER_TEXT_COLUMNS, RAW_SITE_COLUMNS, SITE_COLUMNS, TEXT_COLUMNS,
+    UNKNOWN_CITY, UNKNOWN_STATE,
 )
 
 SITE_ROWS = "site_rows"
 
+# Landed roster rows: sheet cells as text, plus where and when each row landed.
+LANDED_SITE_ROWS_SCHEMA = T.StructType([
+    T.StructField("row_id", T.LongType()),
+    T.StructField("source_file", T.StringType()),
+    T.StructField("sheet_row", T.IntegerType()),
+    T.StructField("loaded_at", T.TimestampNTZType()),
+    *[T.StructField(c, T.DoubleType() if c == "participants" else T.StringType())
+      for c in RAW_SITE_COLUMNS],
+])
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Path of one landed table under a data folder."""

@@ -38,7 +38,7 @@ from ..schema import (
     TRACK_TRAINING, UNKNOWN_LIKELIHOOD,
 )
 from ..session import stable_token, work_path
-from ..sources.sites import typed_site_columns
+from ..sources.sites import LANDED_SITE_ROWS_SCHEMA, typed_site_columns
 from ..sources.styles import with_office_style
 
 
@@ -49,17 +49,32 @@ def _is_directory(spark: SparkSession, path: str) -> bool:
     return fs.getFileStatus(hpath).isDirectory()
 
 
+def landed_schema(spark: SparkSession, path: str, recursive: bool):
+    """Schema of the landed files; the declared site-row schema before any file lands."""
+    try:
+        return (spark.read.option("recursiveFileLookup", str(recursive).lower())
+                .parquet(path).schema)
+    except Exception as exc:
+        if "UNABLE_TO_INFER_SCHEMA" not in str(exc) and "PATH_NOT_FOUND" not in str(exc):
+            raise
+        return LANDED_SITE_ROWS_SCHEMA
+
+
 def read_site_stream(spark: SparkSession, path: str,
                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """Landed site rows as a stream. ``path`` is a landing folder or one file."""
-    schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
+    """Landed site rows as a stream.
+
+    ``path`` is a landing folder (deliveries may sit in sub-folders) or one file.
+    """
+    reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if _is_directory(spark, path):
-        return reader.parquet(path)
+        schema = landed_schema(spark, path, recursive=True)
+        return reader.schema(schema).option("recursiveFileLookup", "true").parquet(path)
     folder, _, name = path.rstrip("/").rpartition("/")
-    return reader.option("pathGlobFilter", name).parquet(folder or ".")
+    schema = landed_schema(spark, path, recursive=False)
+    return reader.schema(schema).option("pathGlobFilter", name).parquet(folder or ".")
 
 
 class SiteStream:
