@@ -5,10 +5,15 @@ the latest fetch of each workbook counts. Row 1 names the columns; columns are
 matched by exact header text, so column order may differ between workbooks.
 
 The plan is: latest fetch per file (aggregate over the small distinct
-(file, fetch) set), semi-join of the cells to those fetches, a join of body
-cells to their header (a small table, broadcast after a size check), typing of
-each cell where it lies, then one aggregation per (fetch, sheet row) that
-gathers the row's cells. Nothing leaves the executors.
+(file, fetch) set), a join of the cells to those fetches, a join of body cells
+to their header, typing of each cell where it lies, then one aggregation per
+(workbook, sheet row) that gathers the row's cells. Nothing leaves the executors.
+
+Both joined tables are derived from the cells themselves (one row per fetch,
+one per header cell), so their size is only known at run time. They are not
+counted up front - that would be an extra pass over all cells - but left to
+adaptive execution, which broadcasts them when the measured size is small
+and otherwise shuffle-joins them, splitting a hot workbook's partitions.
 """
 
 from __future__ import annotations
@@ -19,7 +24,6 @@ from pyspark.sql import functions as F
 from ..functions.dates import sheet_date
 from ..functions.numbers import nan_to_null, parse_number
 from ..functions.text import is_missing, missing_to_null
-from ..operators.joins import broadcast_if_bounded
 from ..schema import DATE_COLUMNS, SITE_HEADERS
 
 SHEET_CELLS = "sheet_cells"
@@ -54,9 +58,9 @@ def _header_map() -> Column:
 
 
 def latest_cells(cells: DataFrame) -> DataFrame:
-    """Cells of the latest fetch of each workbook."""
-    latest = broadcast_if_bounded(latest_fetches(cells).select("fetch_id", "file_name"))
-    return cells.join(latest.select("fetch_id"), "fetch_id", "left_semi")
+    """Cells of the latest fetch of each workbook, with the workbook's name."""
+    latest = latest_fetches(cells)
+    return cells.drop("file_name").join(latest, "fetch_id")
 
 
 def workbook_headers(cells: DataFrame) -> DataFrame:
@@ -83,7 +87,7 @@ def _typed_cell(kind: str) -> Column:
 def ingest_workbook_cells(cells: DataFrame) -> DataFrame:
     """One typed site row per (file, sheet row) of each workbook's latest fetch."""
     current = latest_cells(cells)
-    headers = broadcast_if_bounded(workbook_headers(current))
+    headers = workbook_headers(current)
     body = current.where(F.col("sheet_row") > 1)
     named = body.join(headers, ["fetch_id", "col"], "left")
     column = F.col("column")
@@ -97,7 +101,7 @@ def ingest_workbook_cells(cells: DataFrame) -> DataFrame:
         F.when(~is_date & ~is_number, _typed_cell("text")).alias("t"),
         (~((F.col("cell_type") == "s") & is_missing(F.col("text_value")))).alias("entry"),
     )
-    rows = named.groupBy("fetch_id", "sheet_row").agg(
+    rows = named.groupBy("file_name", "sheet_row").agg(
         F.array_sort(F.collect_list(F.when(column.isNotNull(), cell))).alias("cells"))
 
     def first_of(name: str) -> Column:
@@ -113,7 +117,6 @@ def ingest_workbook_cells(cells: DataFrame) -> DataFrame:
         else:
             out[name] = c["t"]
     out["has_recognition_entry"] = F.coalesce(first_of("recognition_date")["entry"], F.lit(False))
-    files = broadcast_if_bounded(latest_fetches(cells).select("fetch_id", "file_name"))
-    result = rows.select("fetch_id", F.col("sheet_row").cast("int").alias("sheet_row"),
+    result = rows.select("file_name", F.col("sheet_row").cast("int").alias("sheet_row"),
                          *[v.alias(k) for k, v in out.items()])
-    return result.join(files, "fetch_id").select(*WORKBOOK_SITE_COLUMNS)
+    return result.select(*WORKBOOK_SITE_COLUMNS)
