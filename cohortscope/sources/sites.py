@@ -127,9 +127,15 @@ class SiteLoad:
 
 
 def load_sites(raw: DataFrame) -> SiteLoad:
-    """Every site once, typed; city and state stay NULL when missing."""
+    """Every site once, typed; city and state stay NULL when missing.
+
+    Nothing is filtered here, so repeats are removed on the landed cells
+    themselves (they are exact copies) and typing runs after the shuffle,
+    spread over its partitions.
+    """
     read_obs, kept_obs = Observation("rows_read"), Observation("sites_kept")
     observed = raw.observe(read_obs, F.count(F.lit(1)).alias("rows_read"))
-    sites = typed_sites(observed).distinct()
+    cells = ["row_id", *[c for c in RAW_SITE_COLUMNS if c in raw.columns and c != "notes"]]
+    sites = typed_sites(observed.select(*cells).distinct())
     sites = sites.observe(kept_obs, F.count(F.lit(1)).alias("sites_kept"))
     return SiteLoad(sites, read_obs, kept_obs)

@@ -77,6 +77,11 @@ def read_site_stream(spark: SparkSession, path: str,
     return reader.schema(schema).option("pathGlobFilter", name).parquet(folder or ".")
 
 
+# Version of the state and sink layout; a new layout starts from fresh folders
+# instead of resuming state it cannot read.
+STATE_VERSION = 2
+
+
 class SiteStream:
     """One running aggregate over landed site rows, with its state and sink."""
 
@@ -91,7 +96,8 @@ class SiteStream:
         self.schema = schema
         self.build = build
         self.max_files_per_trigger = max_files_per_trigger
-        root = base_dir or work_path(spark, "streams", name, stable_token(source, *params))
+        root = base_dir or work_path(spark, "streams", name,
+                                     stable_token(STATE_VERSION, source, *params))
         self.checkpoint = f"{root}/checkpoint"
         self.sink = f"{root}/sink"
 
