@@ -180,9 +180,10 @@ def period_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_runs_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dashboard office summary for every valid report run."""
-    return batch.office_summary_per_run(
-        dashboard.dashboard_sites(_sites(spark, data_dir)), _runs(spark, data_dir))
+    """Dashboard office summary for every valid report run; skipped runs are logged."""
+    runs = _runs(spark, data_dir)
+    run_source.log_invalid_runs(runs)
+    return batch.office_summary_per_run(dashboard.dashboard_sites(_sites(spark, data_dir)), runs)
 
 
 def completed_cohorts_per_run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -82,7 +82,7 @@ def _dashboard_rate(r: str, i: str) -> str:
             f"ELSE CAST(CAST(round(CAST({r} AS DOUBLE) / {i} * 100) AS BIGINT) AS VARCHAR) || '%' END")
 
 
-def _measures(where: str = "TRUE", recognized: str = "has_recognition_entry") -> str:
+def _measures(recognized: str = "has_recognition_entry") -> str:
     return f"""CAST(count(*) FILTER (WHERE implementation = 'Yes') AS BIGINT) AS i,
     CAST(count(*) FILTER (WHERE implementation = 'No') AS BIGINT) AS t,
     CAST(count(*) FILTER (WHERE implementation = 'Dropout') AS BIGINT) AS d,
@@ -346,7 +346,7 @@ _HEADER_CASE = """CASE text_value WHEN 'Office' THEN 'office' WHEN 'Cohort Name'
 
 
 def _wb_date(name: str) -> str:
-    v = (f"CASE WHEN cell_type = 'd' THEN CAST(CAST(date_value AS DATE) AS TIMESTAMP) "
+    v = (f"CASE WHEN cell_type = 'd' THEN CAST(date_value AS TIMESTAMP) "
          f"WHEN cell_type = 's' THEN {_sheet_date('text_value')} END")
     return f"max({v}) FILTER (WHERE name = '{name}') AS {name}"
 

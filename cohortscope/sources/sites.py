@@ -50,7 +50,7 @@ def _date_col(raw: DataFrame, name: str) -> Column:
         return F.lit(None).cast("timestamp_ntz")
     dtype = raw.schema[name].dataType
     if isinstance(dtype, (T.DateType, T.TimestampType, T.TimestampNTZType)):
-        return F.to_date(F.col(name)).cast("timestamp_ntz")
+        return F.col(name).cast("timestamp_ntz")
     return sheet_date(F.col(name).cast("string"))
 
 

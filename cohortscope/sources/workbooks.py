@@ -76,7 +76,7 @@ def workbook_headers(cells: DataFrame) -> DataFrame:
 def _typed_cell(kind: str) -> Column:
     t, text = F.col("cell_type"), F.col("text_value")
     if kind == "date":
-        return (F.when(t == "d", F.to_date(F.col("date_value")).cast("timestamp_ntz"))
+        return (F.when(t == "d", F.col("date_value").cast("timestamp_ntz"))
                 .when(t == "s", sheet_date(text)))
     if kind == "number":
         return (F.when(t == "n", nan_to_null(F.col("number_value")))

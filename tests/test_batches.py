@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cohortscope import jobs
 from cohortscope.plans import dashboard
-from cohortscope.sources.runs import parse_run_bounds, read_report_runs
+from cohortscope.sources.runs import log_invalid_runs, parse_run_bounds, read_report_runs
 from cohortscope.sources.sites import read_site_rows
 
 
@@ -118,3 +118,10 @@ def test_span_series_unnests_and_is_ordered(spark, small_dir):
     for r in series.collect():
         starts = [s.start_date for s in r.spans]
         assert starts == sorted(starts) and r.n_spans == len(starts)
+
+
+def test_skipped_runs_are_listed(spark, small_dir, caplog):
+    runs = read_report_runs(spark, f"{small_dir}/report_runs.parquet")
+    with caplog.at_level("WARNING", logger="cohortscope.runs"):
+        ids = log_invalid_runs(runs)
+    assert ids and str(ids[0]) in caplog.text
