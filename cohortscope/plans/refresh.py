@@ -1,10 +1,12 @@
 """Whole report runs: one pass over the site table, then every output written.
 
-Both runs read ``site_rows`` once, de-duplicate it, and cut the lineage with
-``DataFrame.checkpoint()`` into the shared checkpoint folder, so the tables
-built afterwards re-read that (smaller, typed) copy instead of re-scanning the
-landed rows, and a lost executor costs a re-read of the checkpoint rather
-than a recomputation from the source. Outputs are overwritten on every run.
+Both runs read ``site_rows`` once, de-duplicate it, and cut the lineage by
+writing that typed copy as a Parquet table under the shared folder named by
+``spark.checkpoint.dir``. The tables built afterwards read it back - columnar,
+so each reads only the columns it needs - instead of re-scanning the landed
+rows, and a lost executor costs a re-read of that table rather than a
+recomputation from the source. The staging table and every output are
+overwritten on each run, so a re-run after a stop starts clean.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import period_key_text, to_day
 from ..operators.filters import active_since, by_site_type
-from ..session import ensure_checkpoint_dir, work_path
+from ..session import stable_token, work_path
 from ..sources.sinks import write_csv, write_json_lines, write_parquet
 from ..sources.sites import typed_site_columns
 from . import dashboard, report
@@ -30,6 +32,12 @@ def write_records(records: DataFrame, out_dir: str) -> DataFrame:
     return records
 
 
+def stage(df: DataFrame, path: str) -> DataFrame:
+    """Writes ``df`` as Parquet at ``path`` (replacing it) and reads it back."""
+    write_parquet(df, path)
+    return df.sparkSession.read.parquet(path)
+
+
 def static_report(spark: SparkSession, raw: DataFrame, styles: DataFrame, *, start, end,
                   out_dir: str | None = None) -> DataFrame:
     """Builds and writes the four static-report tables; returns the office summary.
@@ -40,12 +48,12 @@ def static_report(spark: SparkSession, raw: DataFrame, styles: DataFrame, *, sta
     nothing.
     """
     to_day(start), to_day(end)
-    ensure_checkpoint_dir(spark)
     out = out_dir or work_path(spark, "static_report")
     key = period_key_text(start, end)
     read_obs = Observation("static_rows_read")
     observed = raw.observe(read_obs, F.count(F.lit(1)).alias("rows_read"))
-    prepared = report.prepare_sites(observed, start).checkpoint(eager=True)
+    staging = work_path(spark, "staging", "static_" + stable_token(out, key))
+    prepared = stage(report.prepare_sites(observed, start), staging)
     log.info("static report %s: %d rows read, %d sites kept by the period",
              key, read_obs.get["rows_read"], prepared.count())
     write_parquet(report.site_map(prepared, styles, unique=True), f"{out}/map_points_{key}")
@@ -65,13 +73,13 @@ def interactive_report(spark: SparkSession, raw: DataFrame, styles: DataFrame, *
     ``office_summary``, ``completed_cohorts`` and ``map_export``.
     """
     to_day(start)
-    ensure_checkpoint_dir(spark)
     out = out_dir or work_path(spark, "interactive_report")
     # The typed columns and the record text are both functions of the landed
     # row, so one distinct() over them removes repeated deliveries exactly.
     both = raw.select(*typed_site_columns(raw, recognition="date"),
                       dashboard.site_record_column(raw).alias("record"))
-    sites = both.distinct().checkpoint(eager=True)
+    staging = work_path(spark, "staging", "interactive_" + stable_token(out))
+    sites = stage(both.distinct(), staging)
     loaded = sites.count()
     write_records(sites.select("row_id", "record"), out)
     selected = by_site_type(active_since(sites, start), site_type)

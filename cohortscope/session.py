@@ -58,14 +58,6 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``DataFrame.checkpoint()`` use the shared folder; returns it."""
-    path = shared_dir(spark)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(f"{path}/rdd")
-    return path
-
-
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A stable sub-folder of the shared folder for this library's outputs."""
     return "/".join([shared_dir(spark), "cohortscope", *parts])
