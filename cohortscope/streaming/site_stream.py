@@ -13,9 +13,12 @@ some hundreds of days late, some delivered twice. Each stream:
 A replayed micro-batch overwrites its own folder, so the sink is exactly-once
 together with the checkpoint; a stopped stream resumes from the checkpoint
 without losing or double counting rows. Reading the current table takes the
-latest value of every group over all batches, then applies the display rules
-(totals, rates, labels) in batch - those are second-level aggregates that a
-single streaming aggregation cannot carry.
+latest value of every group over the latest snapshot and the batches after it,
+then applies the display rules (totals, rates, labels) in batch - those are
+second-level aggregates that a single streaming aggregation cannot carry.
+Snapshots (``<root>/snapshot/upto=<id>``) hold the merged table up to a batch,
+so reading stays proportional to the groups plus recent changes, not to the
+stream's age.
 
 State and sink live under the shared folder named by ``spark.checkpoint.dir``.
 """
@@ -81,6 +84,28 @@ def read_site_stream(spark: SparkSession, path: str,
 # instead of resuming state it cannot read.
 STATE_VERSION = 2
 
+# Committed batches after the latest snapshot that trigger a new snapshot.
+SNAPSHOT_EVERY = 50
+
+
+def _child_ids(spark: SparkSession, folder: str, prefix: str,
+               committed: bool = False) -> list[int]:
+    """Ids ``N`` of the ``<prefix>=N`` sub-folders (with ``_SUCCESS`` when ``committed``)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    ids = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if not (status.isDirectory() and name.startswith(prefix + "=")):
+            continue
+        if committed and not fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            continue
+        ids.append(int(name.split("=", 1)[1]))
+    return sorted(ids)
+
 
 class SiteStream:
     """One running aggregate over landed site rows, with its state and sink."""
@@ -125,23 +150,71 @@ class SiteStream:
         query.awaitTermination()
         if query.exception() is not None:
             raise query.exception()
+        snap = self._latest_snapshot()
+        pending = [i for i in _child_ids(self.spark, self.sink, "batch", committed=True)
+                   if snap is None or i > snap]
+        if len(pending) >= SNAPSHOT_EVERY:
+            self.snapshot()
+
+    @property
+    def snapshots(self) -> str:
+        return self.sink.rsplit("/", 1)[0] + "/snapshot"
+
+    def _latest_snapshot(self) -> int | None:
+        ids = _child_ids(self.spark, self.snapshots, "upto", committed=True)
+        return ids[-1] if ids else None
+
+    def _with_batch(self) -> T.StructType:
+        return T.StructType([*self.schema.fields, T.StructField("batch", T.LongType())])
+
+    def _written(self) -> DataFrame:
+        snap = self._latest_snapshot()
+        parts = []
+        if snap is not None:
+            parts.append(self.spark.read.schema(self.schema)
+                         .parquet(f"{self.snapshots}/upto={snap}")
+                         .withColumn("batch", F.lit(snap).cast("long")))
+        ids = [i for i in _child_ids(self.spark, self.sink, "batch")
+               if snap is None or i > snap]
+        if ids:
+            parts.append(self.spark.read.schema(self._with_batch()).option("basePath", self.sink)
+                         .parquet(*[f"{self.sink}/batch={i}" for i in ids]))
+        if not parts:
+            return self.spark.createDataFrame([], self._with_batch())
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
 
     def current(self) -> DataFrame:
-        """Latest value of every group over all written batches."""
-        try:
-            written = self.spark.read.schema(
-                T.StructType([*self.schema.fields, T.StructField("batch", T.LongType())])
-            ).parquet(self.sink)
-        except Exception as exc:
-            if "PATH_NOT_FOUND" not in str(exc):
-                raise
-            written = self.spark.createDataFrame(
-                [], T.StructType([*self.schema.fields, T.StructField("batch", T.LongType())]))
+        """Latest value of every group over the latest snapshot and later batches."""
         values = [c for c in self.schema.fieldNames() if c not in self.keys]
-        latest = written.groupBy(*self.keys).agg(
+        latest = self._written().groupBy(*self.keys).agg(
             F.max_by(F.struct(*values), F.col("batch")).alias("_v"))
         return latest.select(*self.keys, *[F.col("_v")[c].alias(c) for c in values])
 
+    def snapshot(self) -> int | None:
+        """Writes the merged table up to the last committed batch; returns that batch id.
+
+        Only batches whose folder is committed count, so a snapshot taken while
+        the stream runs never skips a batch still being written.
+        """
+        committed = _child_ids(self.spark, self.sink, "batch", committed=True)
+        started = _child_ids(self.spark, self.sink, "batch")
+        upto = None
+        for i in started:
+            if i not in committed:
+                break
+            upto = i
+        if upto is None or upto == self._latest_snapshot():
+            return upto
+        values = [c for c in self.schema.fieldNames() if c not in self.keys]
+        merged = self._written().where(F.col("batch") <= upto).groupBy(*self.keys).agg(
+            F.max_by(F.struct(*values), F.col("batch")).alias("_v"))
+        table = merged.select(*self.keys, *[F.col("_v")[c].alias(c) for c in values])
+        table.write.mode("overwrite").parquet(f"{self.snapshots}/upto={upto}")
+        return upto
+
 
 def _typed_active(rows: DataFrame, start, site_type: str) -> DataFrame:
     typed = rows.select(*typed_site_columns(rows, recognition="date"))

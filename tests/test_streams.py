@@ -83,3 +83,21 @@ def test_stream_before_any_file_is_empty(spark):
                                                      base_dir=f"{folder}/state")
     view = site_stream.office_summary_view(stream).collect()
     assert [(r.office, r.is_total) for r in view] == [("Total", True)]
+
+
+def test_snapshot_keeps_the_current_table(spark, landing):
+    rows, folder, parts = landing
+    src = f"{folder}/landing"
+    _land(parts, folder, 0)
+    _land(parts, folder, 1)
+    stream = site_stream.completed_cohorts_stream_state(spark, src, start=START,
+                                                        base_dir=f"{folder}/s",
+                                                        max_files_per_trigger=1)
+    stream.run_available()
+    before = _rows(site_stream.completed_cohorts_view(stream))
+    assert stream.snapshot() is not None
+    assert _rows(site_stream.completed_cohorts_view(stream)) == before
+    _land(parts, folder, 2)
+    stream.run_available()
+    assert _rows(site_stream.completed_cohorts_view(stream)) == _rows(
+        dashboard.completed_cohorts(dashboard.select_sites(rows, START)))
