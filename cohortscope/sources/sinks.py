@@ -11,9 +11,13 @@ from pyspark.sql import DataFrame
 
 
 def write_csv(df: DataFrame, path: str, *, single_file: bool = False) -> None:
-    """CSV with a header row. ``single_file`` for small, bounded tables only."""
+    """CSV with a header row; text is written exactly (no trimming of blanks).
+
+    ``single_file`` is for small, bounded tables only.
+    """
     out = df.coalesce(1) if single_file else df
     (out.write.mode("overwrite").option("header", True)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss").csv(path))
 
 

@@ -18,8 +18,8 @@ from ..functions.dates import sheet_date
 from ..functions.numbers import nan_to_null, parse_number
 from ..functions.text import is_missing, missing_to_null
 from ..schema import (
-    DATE_COLUMNS, NUMBER_TEXT_COLUMNS, RAW_SITE_COLUMNS, SITE_COLUMNS, TEXT_COLUMNS,
-    UNKNOWN_CITY, UNKNOWN_STATE,
+    DATE_COLUMNS, NUMBER_TEXT_COLUMNS, RAW_SITE_COLUMNS, SITE_COLUMNS, SITE_HEADERS,
+    TEXT_COLUMNS, UNKNOWN_CITY, UNKNOWN_STATE,
 )
 
 SITE_ROWS = "site_rows"
@@ -45,6 +45,27 @@ def read_site_rows(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def read_roster(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """A roster in Parquet, CSV (with a header row) or JSON lines, columns named by header.
+
+    Columns may carry the roster's header text (``Cohort Name``, ``Planned End
+    Date``, ...) or the library's names; CSV and JSON cells are read as text and
+    typed later by name, never by position. A ``row_id`` column is required: it
+    is the site's identity and its place in sheet order.
+    """
+    if fmt == "csv":
+        df = (spark.read.option("header", True).option("inferSchema", False)
+              .option("multiLine", True).option("escape", '"').csv(path))
+    elif fmt == "json":
+        df = spark.read.option("primitivesAsString", True).json(path)
+    else:
+        df = spark.read.format(fmt).load(path)
+    df = df.withColumnsRenamed({h: c for h, c in SITE_HEADERS.items() if h in df.columns})
+    if "row_id" not in df.columns:
+        raise ValueError(f"{path}: a roster needs a row_id column")
+    return df.withColumn("row_id", F.col("row_id").cast("long"))
+
+
 def _date_col(raw: DataFrame, name: str) -> Column:
     if name not in raw.columns:
         return F.lit(None).cast("timestamp_ntz")
