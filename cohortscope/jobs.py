@@ -19,6 +19,7 @@ from .sources.runs import REPORT_RUNS, read_report_runs
 from .sources.sites import SITE_ROWS, load_sites as load_site_table, read_site_rows, table_path
 from .sources.styles import OFFICE_STYLES, read_office_styles
 from .sources.workbooks import SHEET_CELLS, ingest_workbook_cells, read_sheet_cells
+from .sources.xlsx_cells import read_workbook_cells
 from .streaming import site_stream
 
 
@@ -59,6 +60,11 @@ def workbook_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_workbook_cells(_cells(spark, data_dir))
 
 
+def workbook_files_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Site rows straight from ``.xlsx`` files under ``folder``, decoded on executors."""
+    return ingest_workbook_cells(read_workbook_cells(spark, folder))
+
+
 # --- static report -----------------------------------------------------------
 
 def prepare_sites(spark: SparkSession, data_dir: str, start=DEFAULT_START) -> DataFrame:

@@ -1,0 +1,166 @@
+"""Cells of landed ``.xlsx`` workbooks, decoded on the executors.
+
+``spark.read.format("binaryFile")`` lists the workbook files and carries each
+file's bytes in one row; ``mapInArrow`` turns every file into one row per
+non-empty cell of its first sheet, in the same layout as ``sheet_cells``, so
+``ingest_workbook_cells`` builds site rows from them unchanged. The work is
+spread by file across executors (a workbook is one task's unit of work).
+
+Only cell values are read: shared and inline strings, numbers, booleans,
+error texts, and numbers shown in a date format (read as dates). Formula cells
+contribute their cached value. A file's fetch is identified by its path and
+modification time, so a re-landed file supersedes the earlier copy.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import io
+import re
+import zipfile
+from collections.abc import Iterator
+from xml.etree import ElementTree as ET
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+CELL_SCHEMA = T.StructType([
+    T.StructField("fetch_id", T.LongType()),
+    T.StructField("file_name", T.StringType()),
+    T.StructField("fetched_at", T.TimestampNTZType()),
+    T.StructField("sheet_row", T.IntegerType()),
+    T.StructField("col", T.IntegerType()),
+    T.StructField("cell_type", T.StringType()),
+    T.StructField("text_value", T.StringType()),
+    T.StructField("number_value", T.DoubleType()),
+    T.StructField("date_value", T.TimestampNTZType()),
+])
+
+_MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
+_DOC_REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
+_PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
+
+# Built-in number formats that show a date or time (ECMA-376 numbering).
+_DATE_FORMAT_IDS = frozenset([14, 15, 16, 17, 18, 19, 20, 21, 22, 45, 46, 47])
+_CELL_REF = re.compile(r"([A-Z]+)([0-9]+)")
+
+
+def _column_number(letters: str) -> int:
+    n = 0
+    for ch in letters:
+        n = n * 26 + (ord(ch) - 64)
+    return n
+
+
+def _is_date_code(code: str) -> bool:
+    plain = re.sub(r'"[^"]*"|\[[^\]]*\]|\\.', "", code)
+    return bool(re.search(r"[dmyhs]", plain, re.IGNORECASE))
+
+
+def _text_of(elem) -> str:
+    return "".join(t.text or "" for t in elem.iter(f"{_MAIN}t"))
+
+
+def _first_sheet_path(book: zipfile.ZipFile) -> str:
+    workbook = ET.fromstring(book.read("xl/workbook.xml"))
+    sheet = workbook.find(f"{_MAIN}sheets/{_MAIN}sheet")
+    rel_id = sheet.get(f"{_DOC_REL}id")
+    rels = ET.fromstring(book.read("xl/_rels/workbook.xml.rels"))
+    for rel in rels.iter(f"{_PKG_REL}Relationship"):
+        if rel.get("Id") == rel_id:
+            target = rel.get("Target")
+            return target.lstrip("/") if target.startswith("/") else "xl/" + target
+    raise ValueError("workbook has no first sheet")
+
+
+def _date_styles(book: zipfile.ZipFile) -> list[bool]:
+    if "xl/styles.xml" not in book.namelist():
+        return []
+    styles = ET.fromstring(book.read("xl/styles.xml"))
+    custom = {int(f.get("numFmtId")): _is_date_code(f.get("formatCode", ""))
+              for f in styles.iter(f"{_MAIN}numFmt")}
+    xfs = styles.find(f"{_MAIN}cellXfs")
+    out = []
+    for xf in (xfs if xfs is not None else []):
+        fmt = int(xf.get("numFmtId", "0"))
+        out.append(custom.get(fmt, fmt in _DATE_FORMAT_IDS))
+    return out
+
+
+def decode_workbook(content: bytes) -> Iterator[tuple]:
+    """(sheet_row, col, cell_type, text, number, date) for each non-empty cell of sheet 1."""
+    book = zipfile.ZipFile(io.BytesIO(content))
+    shared = []
+    if "xl/sharedStrings.xml" in book.namelist():
+        shared = [_text_of(si) for si in ET.fromstring(book.read("xl/sharedStrings.xml"))
+                  .iter(f"{_MAIN}si")]
+    dates = _date_styles(book)
+    workbook = ET.fromstring(book.read("xl/workbook.xml"))
+    pr = workbook.find(f"{_MAIN}workbookPr")
+    epoch = (dt.datetime(1904, 1, 1) if pr is not None and pr.get("date1904") in ("1", "true")
+             else dt.datetime(1899, 12, 30))
+    with book.open(_first_sheet_path(book)) as sheet:
+        for _, elem in ET.iterparse(sheet):
+            if elem.tag != f"{_MAIN}c":
+                continue
+            ref = _CELL_REF.match(elem.get("r", ""))
+            kind = elem.get("t", "n")
+            v = elem.find(f"{_MAIN}v")
+            value = v.text if v is not None else None
+            row, col = (int(ref.group(2)), _column_number(ref.group(1))) if ref else (None, None)
+            cell = None
+            if kind == "inlineStr":
+                cell = ("s", _text_of(elem), None, None)
+            elif value is None or value == "":
+                cell = None
+            elif kind == "s":
+                cell = ("s", shared[int(value)], None, None)
+            elif kind in ("str", "e"):
+                cell = ("s", value, None, None)
+            elif kind == "b":
+                cell = ("b", "TRUE" if value.strip() in ("1", "true") else "FALSE", None, None)
+            else:
+                number = float(value)
+                style = int(elem.get("s", "0"))
+                if style < len(dates) and dates[style]:
+                    cell = ("d", None, None, epoch + dt.timedelta(days=number))
+                else:
+                    cell = ("n", None, number, None)
+            elem.clear()
+            if cell is not None and row is not None:
+                yield (row, col, *cell)
+
+
+def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    names = [f.name for f in CELL_SCHEMA.fields]
+    arrow_schema = pa.schema([
+        ("fetch_id", pa.int64()), ("file_name", pa.string()), ("fetched_at", pa.timestamp("us")),
+        ("sheet_row", pa.int32()), ("col", pa.int32()), ("cell_type", pa.string()),
+        ("text_value", pa.string()), ("number_value", pa.float64()),
+        ("date_value", pa.timestamp("us")),
+    ])
+    for batch in batches:
+        cols = {n: [] for n in names}
+        data = batch.to_pydict()
+        for fetch_id, path, fetched_at, content in zip(
+                data["fetch_id"], data["path"], data["fetched_at"], data["content"]):
+            for row, col, kind, text, number, date in decode_workbook(content):
+                for name, value in zip(names, (fetch_id, path, fetched_at, row, col, kind,
+                                               text, number, date)):
+                    cols[name].append(value)
+        yield pa.RecordBatch.from_pydict(cols, schema=arrow_schema)
+
+
+def read_workbook_cells(spark: SparkSession, path: str, glob: str = "*.xlsx") -> DataFrame:
+    """Cells of every workbook under ``path`` (recursively), one row per non-empty cell."""
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
+             .option("recursiveFileLookup", "true").load(path))
+    fetches = files.select(
+        F.xxhash64("path", "modificationTime").alias("fetch_id"),
+        F.col("path"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("fetched_at"),
+        F.col("content"),
+    )
+    return fetches.mapInArrow(_decode_batches, CELL_SCHEMA)

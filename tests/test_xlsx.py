@@ -1,0 +1,82 @@
+"""Workbook files decoded on executors into cells, then into site rows."""
+
+from __future__ import annotations
+
+import datetime as dt
+import os
+import tempfile
+import zipfile
+
+from cohortscope.plans import workbook
+from cohortscope.sources.workbooks import ingest_workbook_cells
+from cohortscope.sources.xlsx_cells import read_workbook_cells
+
+NS = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
+REL_NS = 'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"'
+
+
+def _write_book(path: str, shared: list[str], rows: list[str]) -> None:
+    """A minimal workbook: one sheet, shared strings, a date style (index 1)."""
+    sst = "".join(f"<si><t>{s}</t></si>" for s in shared)
+    with zipfile.ZipFile(path, "w") as z:
+        z.writestr("xl/workbook.xml",
+                   f'<workbook {NS} {REL_NS}><sheets><sheet name="Roster" sheetId="1" r:id="rId1"/>'
+                   f"</sheets></workbook>")
+        z.writestr("xl/_rels/workbook.xml.rels",
+                   '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
+                   '<Relationship Id="rId1" Type="worksheet" Target="worksheets/sheet1.xml"/>'
+                   "</Relationships>")
+        z.writestr("xl/sharedStrings.xml", f"<sst {NS}>{sst}</sst>")
+        z.writestr("xl/styles.xml",
+                   f'<styleSheet {NS}><numFmts><numFmt numFmtId="164" formatCode="m/d/yyyy"/></numFmts>'
+                   '<cellXfs><xf numFmtId="0"/><xf numFmtId="164"/><xf numFmtId="2"/></cellXfs></styleSheet>')
+        z.writestr("xl/worksheets/sheet1.xml",
+                   f"<worksheet {NS}><sheetData>{''.join(rows)}</sheetData></worksheet>")
+
+
+def _books(folder: str) -> None:
+    # Made-up rosters: headers in different orders, mixed cell kinds.
+    _write_book(f"{folder}/a.xlsx",
+                ["Office", "Planned End Date", "Date of Recognition", "Latitude", "BTO", "6/1/2024"],
+                ['<row r="1"><c r="A1" t="s"><v>0</v></c><c r="B1" t="s"><v>1</v></c>'
+                 '<c r="C1" t="inlineStr"><is><t>Participants</t></is></c>'
+                 '<c r="D1" t="s"><v>2</v></c><c r="E1" t="s"><v>3</v></c></row>',
+                 '<row r="2"><c r="A2" t="s"><v>4</v></c><c r="B2" s="1"><v>45383</v></c>'
+                 '<c r="C2" s="2"><v>12</v></c><c r="D2" t="inlineStr"><is><t>pending</t></is></c>'
+                 '<c r="E2" t="str"><v>1,5</v></c></row>',
+                 '<row r="3"><c r="A3" t="b"><v>1</v></c><c r="B3" t="s"><v>5</v></c>'
+                 '<c r="E3" t="e"><v>#N/A</v></c></row>'])
+    _write_book(f"{folder}/b.xlsx", ["Planned End Date", "Office", "ITO"],
+                ['<row r="1"><c r="A1" t="s"><v>0</v></c><c r="B1" t="s"><v>1</v></c></row>',
+                 '<row r="2"><c r="A2" s="1"><v>45292.5</v></c><c r="B2" t="s"><v>2</v></c></row>'])
+
+
+def test_cells_are_decoded_with_their_kinds(spark):
+    folder = tempfile.mkdtemp(prefix="run-")
+    _books(folder)
+    cells = {(os.path.basename(r.file_name), r.sheet_row, r.col): r
+             for r in read_workbook_cells(spark, folder).collect()}
+    assert cells[("a.xlsx", 2, 2)].cell_type == "d"
+    assert cells[("a.xlsx", 2, 2)].date_value == dt.datetime(2024, 4, 1)
+    assert (cells[("a.xlsx", 2, 3)].cell_type, cells[("a.xlsx", 2, 3)].number_value) == ("n", 12.0)
+    assert cells[("a.xlsx", 1, 3)].text_value == "Participants"
+    assert (cells[("a.xlsx", 3, 1)].cell_type, cells[("a.xlsx", 3, 1)].text_value) == ("b", "TRUE")
+    assert cells[("a.xlsx", 3, 5)].text_value == "#N/A"
+    assert cells[("b.xlsx", 2, 1)].date_value == dt.datetime(2024, 1, 1, 12, 0)
+    assert ("a.xlsx", 3, 3) not in cells
+
+
+def test_workbook_files_become_site_rows(spark, styles):
+    folder = tempfile.mkdtemp(prefix="run-")
+    _books(folder)
+    rows = {(os.path.basename(r.file_name), r.sheet_row): r
+            for r in ingest_workbook_cells(read_workbook_cells(spark, folder)).collect()}
+    a2, a3, b2 = rows[("a.xlsx", 2)], rows[("a.xlsx", 3)], rows[("b.xlsx", 2)]
+    assert (a2.office, a2.planned_end, a2.participants, a2.latitude) == (
+        "BTO", dt.datetime(2024, 4, 1), 12.0, None)
+    assert a2.has_recognition_entry and a2.recognition_date is None
+    assert (a3.office, a3.planned_end, a3.latitude) == ("TRUE", dt.datetime(2024, 6, 1), None)
+    assert (b2.office, b2.planned_end) == ("ITO", dt.datetime(2024, 1, 1, 12, 0))
+    summary = {r.office: r for r in workbook.office_summary(
+        ingest_workbook_cells(read_workbook_cells(spark, folder)), "2024-01-01").collect()}
+    assert summary["Total"].implementation_sites == 0
