@@ -25,16 +25,20 @@ from . import dashboard, report
 
 log = logging.getLogger("cohortscope.refresh")
 
+# The runs replace only the output folders they name themselves (under
+# ``out_dir`` or the shared folder), never ``out_dir`` itself.
+REPLACE = "overwrite"
+
 
 def write_records(records: DataFrame, out_dir: str) -> DataFrame:
     """Writes site records as JSON lines under ``out_dir/site_records``."""
-    write_json_lines(records, f"{out_dir}/site_records")
+    write_json_lines(records, f"{out_dir}/site_records", mode=REPLACE)
     return records
 
 
 def stage(df: DataFrame, path: str) -> DataFrame:
     """Writes ``df`` as Parquet at ``path`` (replacing it) and reads it back."""
-    write_parquet(df, path)
+    write_parquet(df, path, mode=REPLACE)
     return df.sparkSession.read.parquet(path)
 
 
@@ -56,11 +60,13 @@ def static_report(spark: SparkSession, raw: DataFrame, styles: DataFrame, *, sta
     prepared = stage(report.prepare_sites(observed, start), staging)
     log.info("static report %s: %d rows read, %d sites kept by the period",
              key, read_obs.get["rows_read"], prepared.count())
-    write_parquet(report.site_map(prepared, styles, unique=True), f"{out}/map_points_{key}")
-    write_parquet(report.timeline(prepared), f"{out}/timeline_{key}")
+    write_parquet(report.site_map(prepared, styles, unique=True), f"{out}/map_points_{key}",
+                  mode=REPLACE)
+    write_parquet(report.timeline(prepared), f"{out}/timeline_{key}", mode=REPLACE)
     summary = report.office_summary(prepared, unique=True)
-    write_csv(summary, f"{out}/summary_{key}", single_file=True)
-    write_csv(report.completed_cohorts(prepared, unique=True), f"{out}/completed_cohorts_{key}")
+    write_csv(summary, f"{out}/summary_{key}", single_file=True, mode=REPLACE)
+    write_csv(report.completed_cohorts(prepared, unique=True), f"{out}/completed_cohorts_{key}",
+              mode=REPLACE)
     return summary
 
 
@@ -85,14 +91,19 @@ def interactive_report(spark: SparkSession, raw: DataFrame, styles: DataFrame, *
     selected = by_site_type(active_since(sites, start), site_type)
     log.info("interactive report: %d sites loaded, %d kept since %s (%s)",
              loaded, selected.count(), start, site_type)
-    write_csv(dashboard.earliest_start(sites, start), f"{out}/earliest_start", single_file=True)
-    write_csv(dashboard.office_domain(sites.drop("record")), f"{out}/office_domain")
+    write_csv(dashboard.earliest_start(sites, start), f"{out}/earliest_start", single_file=True,
+              mode=REPLACE)
+    write_csv(dashboard.office_domain(sites.drop("record")), f"{out}/office_domain", mode=REPLACE)
     write_csv(dashboard.record_counts(sites.drop("record"), start), f"{out}/record_counts",
-              single_file=True)
-    write_parquet(dashboard.site_map(selected, styles, unique=True), f"{out}/site_map")
-    write_parquet(dashboard.timeline(selected), f"{out}/timeline")
-    write_parquet(dashboard.office_summary(selected, unique=True), f"{out}/office_summary")
-    write_parquet(dashboard.completed_cohorts(selected, unique=True), f"{out}/completed_cohorts")
-    write_parquet(dashboard.site_map_export(selected, styles, unique=True), f"{out}/map_export")
+              single_file=True, mode=REPLACE)
+    write_parquet(dashboard.site_map(selected, styles, unique=True), f"{out}/site_map",
+                  mode=REPLACE)
+    write_parquet(dashboard.timeline(selected), f"{out}/timeline", mode=REPLACE)
+    write_parquet(dashboard.office_summary(selected, unique=True), f"{out}/office_summary",
+                  mode=REPLACE)
+    write_parquet(dashboard.completed_cohorts(selected, unique=True), f"{out}/completed_cohorts",
+                  mode=REPLACE)
+    write_parquet(dashboard.site_map_export(selected, styles, unique=True), f"{out}/map_export",
+                  mode=REPLACE)
     return sites.select("row_id", "record")
 
