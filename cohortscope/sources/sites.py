@@ -90,8 +90,7 @@ def _text_col(raw: DataFrame, name: str) -> Column:
 
 
 def typed_site_columns(raw: DataFrame, *, fill_places: bool = False,
-                       recognition: str = "entry",
-                       extra: tuple[str, ...] = ()) -> list[Column]:
+                       recognition: str = "entry") -> list[Column]:
     """Typed site columns over a landed roster frame.
 
     ``fill_places`` puts placeholders in missing city and state (static report).
@@ -120,9 +119,7 @@ def typed_site_columns(raw: DataFrame, *, fill_places: bool = False,
     if fill_places:
         cols["city"] = F.coalesce(cols["city"], F.lit(UNKNOWN_CITY))
         cols["state"] = F.coalesce(cols["state"], F.lit(UNKNOWN_STATE))
-    out = [cols[name].alias(name) for name in SITE_COLUMNS]
-    out += [F.col(name) for name in extra]
-    return out
+    return [cols[name].alias(name) for name in SITE_COLUMNS]
 
 
 def typed_sites(raw: DataFrame, **kwargs) -> DataFrame:
