@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections import Counter
 
 from conftest import RAW_SCHEMA
@@ -10,7 +11,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cohortscope.plans import dashboard, report
+from cohortscope.plans import batch, dashboard, report
+from cohortscope.sources.runs import parse_run_bounds
 
 TEXT_SCHEMA = T.StructType([
     T.StructField(f.name, T.StringType() if isinstance(f.dataType, T.DateType) else f.dataType,
@@ -95,3 +97,45 @@ def test_results_do_not_depend_on_partitioning(spark, rows, parts):
                   lambda df: report.completed_cohorts(report.clean_sites(df, "2024-01-01")),
                   lambda df: report.office_summary(report.clean_sites(df, "2024-01-01"))):
         assert Counter(map(tuple, build(raw).collect())) == Counter(map(tuple, build(spread).collect()))
+
+
+run_offices = st.one_of(st.none(), st.lists(st.sampled_from(["BTO", "bto", "FEMP", "NOPE", ""]),
+                                            max_size=3))
+run_bounds = st.sampled_from([(None, None), ("2024-01-01", "2024-03-31"), ("2023-07-01", "2023-09-30"),
+                              ("2024-13-01", "2024-03-31"), ("", None), ("2024-06-01", "2024-01-01")])
+run_types = st.sampled_from([None, "all", "yes", "no", "YES"])
+report_runs = st.lists(st.tuples(run_bounds, run_types, run_offices), min_size=1, max_size=5)
+
+RUN_SCHEMA = ("run_id long, requested_at timestamp_ntz, as_of timestamp_ntz, start_text string, "
+              "end_text string, site_type string, offices array<string>")
+
+
+@SETTINGS
+@given(rows=rosters, runs=report_runs)
+def test_per_run_tables_equal_separate_runs(spark, styles, rows, runs):
+    raw = _frame(spark, rows)
+    clock = dt.datetime(2024, 5, 2)
+    # Made-up run requests: good, bad and default bounds, odd site types and selections.
+    table = spark.createDataFrame(
+        [(i, clock, clock, b[0], b[1], t, o) for i, (b, t, o) in enumerate(runs)], RUN_SCHEMA)
+    sites = dashboard.dashboard_sites(raw)
+    per_run = {
+        "summary": batch.office_summary_per_run(sites, table).collect(),
+        "timeline": batch.timeline_per_run(sites, table).collect(),
+        "completed": batch.completed_cohorts_per_run(sites, table).collect(),
+        "exports": batch.export_points_per_run(sites, table, styles).collect(),
+    }
+    for r in parse_run_bounds(table).where("valid").collect():
+        offices = runs[r.run_id][2]
+        selected = dashboard.select_sites(raw, r.period_start, r.site_type)
+        single = {
+            "summary": dashboard.office_summary(selected),
+            "timeline": dashboard.timeline(selected),
+            "completed": dashboard.completed_cohorts(selected),
+            "exports": dashboard.site_map_export(selected, styles, offices),
+        }
+        for name, df in single.items():
+            mine = Counter(tuple(x)[1:] for x in per_run[name] if x.run_id == r.run_id)
+            assert mine == Counter(map(tuple, df.collect())), (name, r)
+    valid = {r.run_id for r in parse_run_bounds(table).where("valid").collect()}
+    assert {x.run_id for x in per_run["summary"] if x.is_total} == valid
