@@ -94,6 +94,15 @@ def span_ms(start: Column | str, end: Column | str) -> Column:
     return F.timestamp_diff("MILLISECOND", _col(start), _col(end))
 
 
+def closed_quarter_days(as_of: _dt.date | _dt.datetime) -> tuple[_dt.date, _dt.date]:
+    """The calendar quarter before the one holding ``as_of``: (first day, last day)."""
+    day = as_of.date() if isinstance(as_of, _dt.datetime) else as_of
+    first_month = 3 * ((day.month - 1) // 3) + 1
+    this_quarter = _dt.date(day.year, first_month, 1)
+    end = this_quarter - _dt.timedelta(days=1)
+    return _dt.date(end.year, end.month - 2, 1), end
+
+
 def period_key_text(start: str | _dt.date, end: str | _dt.date) -> str:
     """Driver-side file-name key of a period (for naming output files)."""
     s, e = to_day(start), to_day(end)

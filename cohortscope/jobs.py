@@ -8,10 +8,12 @@ standard report period starting 2024-01-01, all site types and all offices.
 
 from __future__ import annotations
 
+import datetime as _dt
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from .functions.dates import closed_quarter_days
 from .plans import batch, dashboard, refresh, report, workbook
 from .schema import DEFAULT_END, DEFAULT_START
 from .sources import runs as run_source
@@ -242,8 +244,15 @@ def workbook_site_map(spark: SparkSession, data_dir: str, start=DEFAULT_START) -
 # --- whole runs --------------------------------------------------------------
 
 def static_report_refresh(spark: SparkSession, data_dir: str, start=DEFAULT_START,
-                          end=DEFAULT_END, out_dir: str | None = None) -> DataFrame:
-    """Whole static report: four tables written for the period; returns the summary."""
+                          end=DEFAULT_END, out_dir: str | None = None,
+                          as_of=None) -> DataFrame:
+    """Whole static report: four tables written for the period; returns the summary.
+
+    With ``start`` and ``end`` both None the period is the closed calendar
+    quarter before ``as_of`` (default: today).
+    """
+    if start is None and end is None:
+        start, end = closed_quarter_days(as_of or _dt.date.today())
     return refresh.static_report(spark, _sites(spark, data_dir), _styles(spark, data_dir),
                                  start=start, end=end, out_dir=out_dir)
 

@@ -11,10 +11,18 @@ from cohortscope.functions import (
     closed_quarter_end, closed_quarter_start, dashboard_rate, is_missing, iso_day, long_date,
     parse_number, period_key, report_rate, sheet_date, short_date,
 )
+from cohortscope.functions.dates import closed_quarter_days
 from cohortscope.plans import dashboard, report
 
 START = "2024-01-01"
 
+QUARTER_CASES = [
+    ("2025-01-01", "2024-10-01", "2024-12-31"),
+    ("2025-03-31", "2024-10-01", "2024-12-31"),
+    ("2024-04-01", "2024-01-01", "2024-03-31"),
+    ("2025-12-31", "2025-07-01", "2025-09-30"),
+]
+
 
 def one_col(spark, values, expr, dtype="string"):
     df = spark.createDataFrame([(v,) for v in values], f"v {dtype}")
@@ -46,18 +54,19 @@ def test_missing_tokens(spark):
     assert one_col(spark, vals, is_missing) == [True] * 10 + [False] * 3
 
 
-@pytest.mark.parametrize("as_of,start,end", [
-    ("2025-01-01", "2024-10-01", "2024-12-31"),
-    ("2025-03-31", "2024-10-01", "2024-12-31"),
-    ("2024-04-01", "2024-01-01", "2024-03-31"),
-    ("2025-12-31", "2025-07-01", "2025-09-30"),
-])
+@pytest.mark.parametrize("as_of,start,end", QUARTER_CASES)
 def test_closed_quarter(spark, as_of, start, end):
     df = spark.createDataFrame([(dt.datetime.fromisoformat(as_of + "T13:45:00"),)], "a timestamp_ntz")
     r = df.select(closed_quarter_start("a").alias("s"), closed_quarter_end("a").alias("e")).first()
     assert (r.s, r.e) == (dt.datetime.fromisoformat(start), dt.datetime.fromisoformat(end))
 
 
+@pytest.mark.parametrize("as_of,start,end", QUARTER_CASES)
+def test_closed_quarter_days_agrees_with_the_column_form(as_of, start, end):
+    got = closed_quarter_days(dt.date.fromisoformat(as_of))
+    assert got == (dt.date.fromisoformat(start), dt.date.fromisoformat(end))
+
+
 def test_period_labels(spark):
     df = spark.createDataFrame([(dt.datetime(2025, 7, 1), dt.datetime(2025, 9, 30))],
                                "s timestamp_ntz, e timestamp_ntz")
