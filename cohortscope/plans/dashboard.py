@@ -139,10 +139,10 @@ def timeline_span_series(spans: DataFrame) -> DataFrame:
     return nested.select("office", F.size("spans").cast("long").alias("n_spans"), "spans")
 
 
-def record_counts(sites: DataFrame, start) -> DataFrame:
+def record_counts(sites: DataFrame, start, *, unique: bool = False) -> DataFrame:
     """Sites loaded, and sites kept per site type, in one pass."""
     base = distinct_sites(sites, [active_since_condition(start).alias("_active"),
-                                  "implementation"])
+                                  "implementation"], unique=unique)
     active, impl = F.coalesce(F.col("_active"), F.lit(False)), F.col("implementation")
     one = base.agg(
         F.count(F.lit(1)).alias("rows_loaded"),
@@ -156,9 +156,9 @@ def record_counts(sites: DataFrame, start) -> DataFrame:
         "k.site_type", "rows_loaded", "k.rows_kept")
 
 
-def office_domain(sites: DataFrame) -> DataFrame:
+def office_domain(sites: DataFrame, *, unique: bool = False) -> DataFrame:
     """Offices present in the unfiltered table with their site counts."""
-    return office_counts(sites)
+    return office_counts(sites, unique=unique)
 
 
 def earliest_start(sites: DataFrame, fallback) -> DataFrame:

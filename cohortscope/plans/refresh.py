@@ -93,8 +93,8 @@ def interactive_report(spark: SparkSession, raw: DataFrame, styles: DataFrame, *
              loaded, selected.count(), start, site_type)
     write_csv(dashboard.earliest_start(sites, start), f"{out}/earliest_start", single_file=True,
               mode=REPLACE)
-    write_csv(dashboard.office_domain(sites.drop("record")), f"{out}/office_domain", mode=REPLACE)
-    write_csv(dashboard.record_counts(sites.drop("record"), start), f"{out}/record_counts",
+    write_csv(dashboard.office_domain(sites, unique=True), f"{out}/office_domain", mode=REPLACE)
+    write_csv(dashboard.record_counts(sites, start, unique=True), f"{out}/record_counts",
               single_file=True, mode=REPLACE)
     write_parquet(dashboard.site_map(selected, styles, unique=True), f"{out}/site_map",
                   mode=REPLACE)
