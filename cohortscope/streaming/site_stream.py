@@ -131,9 +131,12 @@ class SiteStream:
         rows = read_site_stream(self.spark, self.source, self.max_files_per_trigger)
         aggregated = self.build(rows)
         sink = self.sink
+        stream = self
 
         def write_batch(batch: DataFrame, batch_id: int) -> None:
             batch.write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
+            if batch_id > 0 and batch_id % SNAPSHOT_EVERY == 0:
+                stream.snapshot()
 
         writer = (aggregated.writeStream.outputMode("update")
                   .option("checkpointLocation", self.checkpoint)

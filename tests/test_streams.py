@@ -101,3 +101,17 @@ def test_snapshot_keeps_the_current_table(spark, landing):
     stream.run_available()
     assert _rows(site_stream.completed_cohorts_view(stream)) == _rows(
         dashboard.completed_cohorts(dashboard.select_sites(rows, START)))
+
+
+def test_batches_take_snapshots_as_they_go(spark, landing, monkeypatch):
+    rows, folder, parts = landing
+    monkeypatch.setattr(site_stream, "SNAPSHOT_EVERY", 1)
+    for i in range(3):
+        _land(parts, folder, i)
+    stream = site_stream.office_summary_stream_state(spark, f"{folder}/landing", start=START,
+                                                     base_dir=f"{folder}/t",
+                                                     max_files_per_trigger=1)
+    stream.run_available()
+    assert stream._latest_snapshot() is not None
+    assert _rows(site_stream.office_summary_view(stream)) == _rows(
+        dashboard.office_summary(dashboard.select_sites(rows, START)))
