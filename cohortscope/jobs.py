@@ -235,6 +235,12 @@ def workbook_office_summary(spark: SparkSession, data_dir: str,
     return workbook.office_summary(ingest_workbook_cells(_cells(spark, data_dir)), start)
 
 
+def workbook_timeline_report(spark: SparkSession, data_dir: str,
+                             start=DEFAULT_START) -> DataFrame:
+    """Static-report cohort timeline straight from landed workbook cells."""
+    return workbook.timeline(ingest_workbook_cells(_cells(spark, data_dir)), start)
+
+
 def workbook_site_map(spark: SparkSession, data_dir: str, start=DEFAULT_START) -> DataFrame:
     """Static-report map counts straight from landed workbook cells."""
     return workbook.site_map(ingest_workbook_cells(_cells(spark, data_dir)),

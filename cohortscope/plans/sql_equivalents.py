@@ -386,6 +386,9 @@ FROM ({WORKBOOK_INGEST}) WHERE planned_end >= {START}"""
 
 WORKBOOK_OFFICE_SUMMARY = _office_summary_report(_WORKBOOK_PREPARED)
 
+WORKBOOK_TIMELINE_REPORT = TIMELINE_REPORT.replace(f"WITH s AS ({PREPARE_SITES})",
+                                                  f"WITH s AS ({_WORKBOOK_PREPARED})")
+
 WORKBOOK_SITE_MAP = SITE_MAP_REPORT.replace(f"WITH s AS ({PREPARE_SITES})",
                                             f"WITH s AS ({_WORKBOOK_PREPARED})")
 
@@ -422,4 +425,5 @@ BY_JOB = {
     "workbook_ingest": WORKBOOK_INGEST,
     "workbook_office_summary": WORKBOOK_OFFICE_SUMMARY,
     "workbook_site_map": WORKBOOK_SITE_MAP,
+    "workbook_timeline_report": WORKBOOK_TIMELINE_REPORT,
 }

@@ -31,6 +31,11 @@ def office_summary(ingested: DataFrame, start) -> DataFrame:
                                  key=WORKBOOK_KEY, unique=True)
 
 
+def timeline(ingested: DataFrame, start) -> DataFrame:
+    """Static-report cohort spans of workbook sites."""
+    return report.timeline(clean_workbook_sites(ingested, start))
+
+
 def site_map(ingested: DataFrame, styles: DataFrame, start) -> DataFrame:
     """Static-report map counts of workbook sites."""
     return report.site_map(clean_workbook_sites(ingested, start), styles,

@@ -20,7 +20,7 @@ BATCH_JOBS = [
     "timeline_span_series", "record_counts", "office_domain", "earliest_start", "export_site_records",
     "report_runs_batch", "site_type_breakdown", "quarterly_office_history", "timeline_per_run",
     "completed_cohorts_per_run", "office_selection_exports", "workbook_ingest",
-    "workbook_office_summary", "workbook_site_map", "period_labels",
+    "workbook_office_summary", "workbook_site_map", "workbook_timeline_report", "period_labels",
 ]
 
 
