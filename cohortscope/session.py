@@ -9,6 +9,7 @@ restarted driver, can read what was written.
 from __future__ import annotations
 
 import hashlib
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -43,14 +44,19 @@ def build_session(master: str | None = None, app_name: str = "cohortscope",
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir`` (or set on the SparkContext).
 
-    Raises when the session names none: a folder local to one machine would
-    not survive losing that machine, so no default is invented here.
+    When nothing is configured, a local-mode session (one machine: tests,
+    development) gets a fresh scratch folder; any other session raises, since
+    a folder local to one machine would not survive losing that machine.
     """
+    sc = spark.sparkContext
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        path = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+        path = sc.getConf().get("spark.checkpoint.dir", None)
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
+        path = sc.getCheckpointDir()
+    if not path and sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        path = sc.getCheckpointDir()
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage "
