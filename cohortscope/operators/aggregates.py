@@ -159,14 +159,14 @@ def breakdown(per_label: DataFrame, *, order: str, keys: Sequence[str]) -> DataF
         sort = [F.col("first_row")]
     else:
         raise ValueError(f"order must be 'count' or 'first_seen', not {order!r}")
-    entries = ordered_list(sort, ["n", "label"], where=F.col("label").isNotNull())
-    grouped = per_label.groupBy(*keys).agg(
+    labelled = per_label.withColumn(
+        "_text", F.concat(F.col("n").cast("string"), F.lit(" "), F.col("label")))
+    entries = ordered_list(sort, ["_text"], where=F.col("label").isNotNull())
+    grouped = labelled.groupBy(*keys).agg(
         F.coalesce(F.sum("done"), F.lit(0)).cast("long").alias("completed_sites"),
         entries.alias("_entries"),
     )
-    text = F.array_join(
-        F.transform("_entries", lambda x: F.concat(x["n"].cast("string"), F.lit(" "), x["label"])),
-        ", ")
+    text = F.array_join(F.transform("_entries", lambda x: x["_text"]), ", ")
     return grouped.select(*keys, "completed_sites", text.alias("recognition_status"))
 
 
