@@ -5,8 +5,9 @@ from __future__ import annotations
 import tempfile
 from collections import Counter
 
-from cohortscope.plans import dashboard, report
+from cohortscope.plans import batch, dashboard, report
 from cohortscope.plans.site_table import read_site_table, write_site_table
+from cohortscope.sources.runs import read_report_runs
 from cohortscope.sources.sites import read_site_rows
 from cohortscope.sources.styles import read_office_styles
 
@@ -45,3 +46,24 @@ def test_period_start_prunes_partitions_and_reaches_the_reader(spark, small_dir)
     assert "PartitionFilters: [isnotnull(planned_end_year" in plan
     assert "planned_end_year#" in plan and ">= 2024" in plan
     assert "GreaterThanOrEqual(planned_end,2024-01-01" in plan  # reaches the Parquet reader
+
+
+def test_batches_from_the_site_table_match(spark, small_dir, styles):
+    raw = read_site_rows(spark, f"{small_dir}/site_rows.parquet")
+    runs = read_report_runs(spark, f"{small_dir}/report_runs.parquet")
+    path = tempfile.mkdtemp(prefix="run-") + "/sites"
+    write_site_table(raw, path)
+    table = read_site_table(spark, path, profile="dashboard")
+    landed = dashboard.dashboard_sites(raw)
+    assert _rows(batch.office_summary_per_run(table, runs, unique=True)) == _rows(
+        batch.office_summary_per_run(landed, runs))
+    assert _rows(batch.completed_cohorts_per_run(table, runs, unique=True)) == _rows(
+        batch.completed_cohorts_per_run(landed, runs))
+    assert _rows(batch.export_points_per_run(table, runs, styles, unique=True)) == _rows(
+        batch.export_points_per_run(landed, runs, styles))
+    assert _rows(batch.office_summary_per_site_type(table, START, unique=True)) == _rows(
+        batch.office_summary_per_site_type(landed, START))
+    quarters = ("2019-01-01", "2026-10-01")
+    rep_table = read_site_table(spark, path, profile="report", start=quarters[0])
+    assert _rows(batch.office_summary_per_quarter(rep_table, *quarters, unique=True)) == _rows(
+        batch.office_summary_per_quarter(report.clean_sites(raw, quarters[0]), *quarters))
