@@ -24,11 +24,13 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from .word_hashes import bounded
+
 # How a text is cut into pieces, each encoded by itself.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LEAF_BYTES = 6
 CACHED_PIECES = 300_000
-ROWS_AT_ONCE = 500
+ROWS_AT_ONCE = 200
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -138,13 +140,6 @@ def _with(batch: pa.RecordBatch, name: str, values: pa.Array) -> pa.RecordBatch:
     return pa.record_batch([*[batch[c] for c in kept], values], [*kept, name])
 
 
-def _few_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The rows in smaller batches, so that results of long texts don't pile up."""
-    for batch in batches:
-        for start in range(0, len(batch), ROWS_AT_ONCE):
-            yield batch.slice(start, ROWS_AT_ONCE)
-
-
 def _schema(docs: DataFrame, name: str, kind: T.DataType) -> T.StructType:
     return T.StructType([*[f for f in docs.schema.fields if f.name != name], T.StructField(name, kind)])
 
@@ -161,7 +156,7 @@ def encode_texts(docs: DataFrame, ranks_path: str, *, text_col: str = "text",
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(ranks_path, ranks)
-        for batch in _few_rows(batches):
+        for batch in bounded(batches, text_col):
             ids = [encoder.encode(text.as_py() or "") for text in batch[text_col]]
             ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
             yield _with(batch, ids_col, pa.ListArray.from_arrays(ends, np.concatenate(ids)))
@@ -179,8 +174,10 @@ def decode_ids(docs: DataFrame, ranks_path: str, *, ids_col: str = "ids",
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(ranks_path, ranks)
-        for batch in _few_rows(batches):
-            texts = [encoder.decode(ids.values.to_pylist() if ids.is_valid else ()) for ids in batch[ids_col]]
-            yield _with(batch, bytes_col, pa.array(texts, pa.binary()))
+        for whole in batches:
+            for start in range(0, len(whole), ROWS_AT_ONCE):
+                batch = whole.slice(start, ROWS_AT_ONCE)
+                texts = [encoder.decode(ids.values.to_pylist() if ids.is_valid else ()) for ids in batch[ids_col]]
+                yield _with(batch, bytes_col, pa.array(texts, pa.binary()))
 
     return docs.mapInArrow(decoded, _schema(docs, bytes_col, T.BinaryType()))

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from .components import connected_components
 from .lineage import checkpointed
-from .word_hashes import mixed, word_hashes
+from .word_hashes import bounded, mixed, word_hashes
 
 WORDS = 4
 PERCENT = 85
@@ -200,7 +200,7 @@ def joined(sets: list[np.ndarray], percent: int) -> list[int]:
 
 def _fingerprints(words: int):
     def fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in bounded(batches, "text"):
             rows = [(len(s), s.sum(), mixed(s + _STEP).sum()) for s in ngram_sets(batch["text"], words)]
             size, x, y = (np.array(c, np.uint64).view(np.int64) for c in zip(*rows, strict=True)) if rows else [[]] * 3
             yield pa.record_batch([batch["id"], pa.array(size, pa.int64()), pa.array(x, pa.int64()),
@@ -211,23 +211,19 @@ def _fingerprints(words: int):
 def _signatures(words: int, percent: int):
     def signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bands = Bands(percent)
-        for batch in batches:
-            for start in range(0, len(batch), 1000):
-                part = batch.slice(start, 1000)
-                found = [bands.signatures(s) if len(s) else s for s in ngram_sets(part["text"], words)]
-                ids = np.repeat(part["id"].to_numpy(), [len(x) for x in found])
-                yield pa.record_batch([np.concatenate(found).view(np.int64), ids], ["signature", "id"])
+        for batch in bounded(batches, "text"):
+            found = [bands.signatures(s) if len(s) else s for s in ngram_sets(batch["text"], words)]
+            ids = np.repeat(batch["id"].to_numpy(), [len(x) for x in found])
+            yield pa.record_batch([np.concatenate(found).view(np.int64), ids], ["signature", "id"])
     return signatures
 
 
 def _sets(words: int):
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, len(batch), 500):
-                part = batch.slice(start, 500)
-                grams = pa.array([s.tobytes() for s in ngram_sets(part["text"], words)], pa.binary())
-                yield pa.record_batch([part["id"], part["low"], part["high"], part["bundle"], grams],
-                                      ["id", "low", "high", "bundle", "grams"])
+        for batch in bounded(batches, "text"):
+            grams = pa.array([s.tobytes() for s in ngram_sets(batch["text"], words)], pa.binary())
+            yield pa.record_batch([batch["id"], batch["low"], batch["high"], batch["bundle"], grams],
+                                  ["id", "low", "high", "bundle", "grams"])
     return sets
 
 

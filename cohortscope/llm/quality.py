@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .lineage import checkpointed
-from .word_hashes import WORDS_AND_MARKS, mixed, word_hashes
+from .word_hashes import WORDS_AND_MARKS, bounded, mixed, word_hashes
 
 BUCKETS = 10_000
 LABELLED_ROWS = 20_000
@@ -57,7 +57,7 @@ def fit_log_ratio(docs: DataFrame, sample: DataFrame, *, id_col: str = "doc_id",
     """
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         every, good = np.zeros(buckets, np.int64), np.zeros(buckets, np.int64)
-        for batch in batches:
+        for batch in bounded(batches, "text"):
             grams, row = ngram_buckets(batch["text"], buckets)
             every += np.bincount(grams, minlength=buckets)
             chosen = batch["good"].fill_null(False).to_numpy(zero_copy_only=False)
@@ -79,7 +79,7 @@ def with_log_weight(docs: DataFrame, log_ratio: np.ndarray, *, text_col: str = "
     kept = [f for f in docs.schema.fields if f.name != "log_weight"]
 
     def weighed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in bounded(batches, text_col):
             grams, row = ngram_buckets(batch[text_col].cast(pa.string()), len(shared.value))
             weight = np.bincount(row, shared.value[grams], minlength=len(batch)).astype(float)
             yield pa.record_batch([*[batch[f.name] for f in kept], pa.array(weight)],

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .word_hashes import mixed, text_bytes
+from .word_hashes import bounded, mixed, text_bytes
 
 LENGTH = 50
 ANCHOR_BYTES = 16
@@ -64,7 +64,7 @@ def anchored_runs(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray
 def _anchors(length: int):
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """For each run its anchor, document, first byte and number of strings."""
-        for batch in batches:
+        for batch in bounded(batches, "text"):
             data, ends = text_bytes(batch["text"])
             rows: list[tuple[np.ndarray, ...]] = []
             held = 0
@@ -205,7 +205,7 @@ def _repeats(length: int):
 
 def _removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Merges each document's spans and takes their bytes out."""
-    for batch in batches:
+    for batch in bounded(batches, "text"):
         kept, spans, counts = [], [], []
         for text, found in zip(batch["text"].cast(pa.binary()).fill_null(b"").to_pylist(), batch["spans"].to_pylist(), strict=True):
             merged: list[list[int]] = []
