@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .components import connected_components
+from .components import connected_components, smallest_reached
 from .lineage import checkpointed
 from .topk_search import finite
 
@@ -69,19 +69,6 @@ def _hashed(tables: int, projections: int, width: float):
     return hashed
 
 
-def smallest_reached(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """For each of ``n`` nodes the smallest node that the links ``a``-``b`` lead to."""
-    low = np.arange(n)
-    while True:
-        new = low.copy()
-        np.minimum.at(new, a, low[b])
-        np.minimum.at(new, b, low[a])
-        new = new[new]
-        if (new == low).all():
-            return low
-        low = new
-
-
 def _linked(threshold: float):
     def linked(bucket: pa.Table) -> pa.Table:
         """Links between the vectors of one block, or of two different ones."""

@@ -10,7 +10,7 @@ it already.
 Which documents meet in a tree follows from a property of nearly equal sets. Cut
 the space of n-gram hashes into more parts than two such sets can have differing
 n-grams, and they agree wholly in at least one part. Documents that agree in no part
-can't be linked; chains of agreement give the groups. Equal sets are joined
+can't be linked; what agreement joins gives the groups. Equal sets are joined
 beforehand. No link is lost, and none is assumed: each comes from counted n-grams.
 """
 
@@ -131,7 +131,7 @@ class PrefixTree:
     def __init__(self, sets: list[np.ndarray], percent: int, grams: int):
         self.sets, self.percent = sets, percent
         self.groups = Groups(len(sets))
-        self.top: dict[int, Node] = {}
+        self.top = Node(np.zeros(0, np.int64), 0, len(sets[0]))
         self.has = np.zeros(grams, bool)
 
     def _enough(self, overlap: int, sizes: int) -> bool:
@@ -144,26 +144,40 @@ class PrefixTree:
         self.has[grams] = False
         self._store(member, grams)
 
+    def _joined(self, node: Node, member: int) -> bool:
+        """Whether all sets stored below ``node`` are in the member's group."""
+        return node.one_group and self.groups.of(node.member) == self.groups.of(member)
+
     def _search(self, member: int, grams: np.ndarray) -> None:
-        todo = [(node, 0, 0) for node in self.top.values()]
-        if len(grams) and (near := self.top.get(int(grams[0]))):
-            todo.append((near, 0, 0))  # the likeliest branch first; the others then need no visit
-        while todo:
-            node, depth, overlap = todo.pop()
-            if node.one_group and self.groups.of(node.member) == self.groups.of(member):
-                continue
-            depth += len(node.grams)
-            overlap += int(np.count_nonzero(self.has[node.grams]))
-            left = len(grams) - int(np.searchsorted(grams, node.grams[-1], "right"))
-            if not self._enough(overlap + min(left, node.most - depth), len(grams) + max(node.least, depth)):
+        way = [(self.top, self._branches(self.top, grams[:1]), 0, 0)]
+        while way:
+            node, branches, depth, overlap = way[-1]
+            branch = None if self._joined(node, member) else next(branches, None)
+            if branch is None:
+                way.pop()
                 continue
-            if node.own is not None and self._enough(overlap, len(grams) + depth):
-                self.groups.join(node.own, member)
-            branches = node.branches.values()
-            todo += sorted(((b, depth, overlap) for b in branches), key=lambda b: self.has[b[0].grams[0]])
+            depth += len(branch.grams)
+            overlap += int(np.count_nonzero(self.has[branch.grams]))
+            past = int(np.searchsorted(grams, branch.grams[-1], "right"))
+            most = overlap + min(len(grams) - past, branch.most - depth)
+            if self._enough(most, len(grams) + max(branch.least, depth)):
+                if branch.own is not None and self._enough(overlap, len(grams) + depth):
+                    self.groups.join(branch.own, member)
+                way.append((branch, self._branches(branch, grams[past:past + 1]), depth, overlap))
+
+    @staticmethod
+    def _branches(node: Node, coming: np.ndarray) -> Iterator[Node]:
+        """What follows ``node``, first the branch that begins with the n-gram to come."""
+        likely = node.branches.get(int(coming[0])) if len(coming) else None
+        if likely:
+            yield likely
+        for branch in node.branches.values():
+            if branch is not likely:
+                yield branch
 
     def _store(self, member: int, grams: np.ndarray) -> None:
-        size, at, branches = len(grams), 0, self.top
+        size, at, branches = len(grams), 0, self.top.branches
+        self.top.one_group &= self.groups.of(self.top.member) == self.groups.of(member)
         while at < size:
             node = branches.get(int(grams[at]))
             if node is None:
@@ -257,10 +271,10 @@ def similar_documents(docs: DataFrame, *, id_col: str = "doc_id", text_col: str
 
     known = texts.where("id is not null")
     by_signature = Window.partitionBy("signature").orderBy("id")
-    chains = (known.mapInArrow(_signatures(words, percent), "signature long, id long")
-              .withColumn("other", F.lag("id").over(by_signature))
+    stars = (known.mapInArrow(_signatures(words, percent), "signature long, id long")
+              .withColumn("other", F.first("id").over(by_signature))
               .where("other < id").select("id", "other").distinct())
-    near = connected_components(chains, "id", "other")
+    near = connected_components(stars, "id", "other")
     near = near.union(near.select("component", "component").distinct())
 
     # Documents that may be linked, one of each set; large groups meet block by block.
