@@ -26,7 +26,8 @@ from .word_hashes import bounded, mixed, text_bytes
 
 LENGTH = 50
 ANCHOR_BYTES = 16
-PIECE_BYTES = 1 << 21
+PIECE_BYTES = 1 << 20  # a run has fewer strings than COUNT_BITS can hold
+COUNT_BITS = 21
 BLOCK_BYTES = 1 << 21
 
 
@@ -63,23 +64,23 @@ def anchored_runs(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray
 
 def _anchors(length: int):
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """For each run its anchor, document, first byte and number of strings."""
-        for batch in bounded(batches, "text"):
-            data, ends = text_bytes(batch["text"])
+        """For each run its anchor, document and place: first byte and number of strings in one."""
+        for batch in bounded(batches, "whole"):
+            data, ends = text_bytes(batch["whole"])
             rows: list[tuple[np.ndarray, ...]] = []
             held = 0
             for doc, start, end in zip(batch["id"].to_pylist(), ends[:-1].tolist(), ends[1:].tolist(), strict=True):
                 for piece in range(start, end - length + 1, PIECE_BYTES):
                     anchor, first, count = anchored_runs(data[piece:min(end, piece + PIECE_BYTES + length - 1)], length)
-                    rows.append((anchor, np.full(len(anchor), doc), first + (piece - start), count))
+                    rows.append((anchor, np.full(len(anchor), doc), first + (piece - start) << COUNT_BITS | count))
                     held += len(anchor)
                 if held > 200_000:
                     yield pa.record_batch([np.concatenate(c) for c in zip(*rows, strict=True)],
-                                          ["anchor", "id", "first", "strings"])
+                                          ["anchor", "id", "place"])
                     rows, held = [], 0
             if rows:
                 yield pa.record_batch([np.concatenate(c) for c in zip(*rows, strict=True)],
-                                      ["anchor", "id", "first", "strings"])
+                                      ["anchor", "id", "place"])
     return anchors
 
 
@@ -87,9 +88,10 @@ def _stretches(length: int):
     def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The bytes of each run."""
         for batch in batches:
-            for text, doc, runs in zip(batch["text"], batch["id"].to_pylist(), batch["runs"], strict=True):
-                data, (anchor, first, count) = memoryview(text.as_buffer()), runs.values.flatten()
-                first, count = first.to_numpy(), count.to_numpy()
+            for text, doc, runs in zip(batch["whole"], batch["id"].to_pylist(), batch["runs"], strict=True):
+                data, (anchor, place) = memoryview(text.as_buffer()), runs.values.flatten()
+                first = place.to_numpy() >> COUNT_BITS
+                count = place.to_numpy() - (first << COUNT_BITS)
                 for at in range(0, len(first), 20_000):
                     part = slice(at, at + 20_000)
                     cut = [bytes(data[a:b]) for a, b in zip(
@@ -205,9 +207,9 @@ def _repeats(length: int):
 
 def _removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Merges each document's spans and takes their bytes out."""
-    for batch in bounded(batches, "text"):
+    for batch in bounded(batches, "whole"):
         kept, spans, counts = [], [], []
-        for text, found in zip(batch["text"].cast(pa.binary()).fill_null(b"").to_pylist(), batch["spans"].to_pylist(), strict=True):
+        for text, found in zip(batch["whole"].cast(pa.binary()).fill_null(b"").to_pylist(), batch["spans"].to_pylist(), strict=True):
             merged: list[list[int]] = []
             for span in sorted((s["start"], s["end"]) for s in found or ()):
                 if merged and span[0] <= merged[-1][1]:
@@ -237,19 +239,28 @@ def remove_repeats(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "
     an id count as one document. An empty table gives an empty result; other columns
     are ignored.
     """
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    known = texts.where(F.col("id").isNotNull())
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("whole"))
+    named = texts.where(F.col("id").isNotNull())
+    known = named.repartition("id")  # shuffled once and read by each join below
+    # Of equal texts only the first is searched; the others go as a whole.
+    same = [F.xxhash64("whole").alias("x"), F.xxhash64(F.lit(1), "whole").alias("y"), F.octet_length("whole").cast("long").alias("end")]
+    long_enough = named.select("id", *same).where(F.col("end") >= length)
+    first_of = long_enough.groupBy("x", "y", "end").agg(F.min("id").alias("first"))
+    copies = (long_enough.join(first_of, ["x", "y", "end"]).where("id != first")
+              .select("id", F.array(F.struct(F.lit(0).cast("long").alias("start"), "end")).alias("spans")).distinct())
     of_anchor = Window.partitionBy("anchor")
-    runs = (known.where(F.octet_length("text") >= length)
-            .mapInArrow(_anchors(length), "anchor long, id long, first long, strings long")
+    runs = (known.join(first_of.select(F.col("first").alias("id")).distinct(), "id", "left_semi")
+            .mapInArrow(_anchors(length), "anchor long, id long, place long")
             .withColumn("low", F.min("id").over(of_anchor)).withColumn("high", F.max("id").over(of_anchor))
             .where("low < high")
-            .groupBy("id").agg(F.collect_list(F.struct("anchor", "first", "strings")).alias("runs")))
-    spans = (texts.join(runs, "id")
+            .groupBy("id").agg(F.collect_list(F.struct("anchor", "place")).alias("runs")))
+    spans = (known.join(runs, "id")
              .mapInArrow(_stretches(length), "anchor long, id long, first long, bytes binary")
              .repartition("anchor").sortWithinPartitions("anchor", "id")
              .mapInArrow(_repeats(length), "id long, start long, end long")
              .groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("spans")))
-    return texts.join(spans, "id", "left").mapInArrow(
+    marked = known.join(spans.union(copies), "id", "left")
+    nameless = texts.where(F.col("id").isNull()).withColumn("spans", F.lit(None).cast(marked.schema["spans"].dataType))
+    return marked.union(nameless).mapInArrow(
         _removed, "id long, n_bytes long, spans array<struct<start:long,end:long>>, kept binary"
     ).withColumnRenamed("id", id_col)
