@@ -40,6 +40,12 @@ def export_point_label() -> Column:
     return F.format_string("%s, %s (%d)", F.col("city"), F.col("state"), F.col("site_count"))
 
 
+def span_description() -> Column:
+    """Timeline bar: cohort, office, coach, start and end, a line each."""
+    return F.format_string("%s\nOffice: %s\nCoach: %s\nStart: %s\nEnd: %s", F.col("cohort_name"),
+                           F.col("office"), F.col("coach"), F.col("start_text"), F.col("end_text"))
+
+
 def marker_radius(site_count: Column | str) -> Column:
     """Map marker radius: 5 plus the site count."""
     return F.lit(5) + _col(site_count)

@@ -10,7 +10,7 @@ from .text import _col
 # Plain decimal text: optional sign, digits with an optional point and
 # fraction (or a bare fraction), optional exponent. Rejects the suffixes and
 # words (``1.5d``, ``NaN``, ``Infinity``) that a SQL cast would accept.
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 _LONG_LIMIT = 9.2e18
 

@@ -9,6 +9,9 @@ standard report period starting 2024-01-01, all site types and all offices.
 from __future__ import annotations
 
 import datetime as _dt
+import logging
+import threading
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,14 +19,16 @@ from pyspark.sql import DataFrame, SparkSession
 from .functions.dates import closed_quarter_days
 from .plans import batch, dashboard, refresh, report, workbook
 from .schema import DEFAULT_END, DEFAULT_START
+from .session import stable_token, work_path
 from .sources import runs as run_source
 from .sources.runs import REPORT_RUNS, read_report_runs
 from .sources.sites import SITE_ROWS, load_sites as load_site_table, read_site_rows, table_path
 from .sources.styles import OFFICE_STYLES, read_office_styles
 from .sources.workbooks import SHEET_CELLS, ingest_workbook_cells, read_sheet_cells
-from .sources.xlsx_cells import read_workbook_cells
 from .streaming import site_stream
 
+log = logging.getLogger("cohortscope.jobs")
+
 
 def _sites(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_site_rows(spark, table_path(data_dir, SITE_ROWS))
@@ -45,16 +50,21 @@ def _cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every site once, typed by column name, missing tokens as NULL."""
-    return load_site_table(_sites(spark, data_dir)).sites
+    load = load_site_table(_sites(spark, data_dir))
+
+    def report_counts() -> None:
+        log.info("sites loaded: %(rows_read)d rows read, %(sites_kept)d sites kept", load.counts())
+
+    # The counts are there once the caller has run the load; waiting needs no extra pass.
+    threading.Thread(target=report_counts, daemon=True).start()
+    return load.sites
 
 
 def export_site_records(spark: SparkSession, data_dir: str,
                         out_dir: str | None = None) -> DataFrame:
-    """Every site as one JSON record; written as JSON lines when ``out_dir`` is given."""
-    records = dashboard.site_records(_sites(spark, data_dir))
-    if out_dir is not None:
-        return refresh.write_records(records, out_dir)
-    return records
+    """Every site as one JSON record, written as JSON lines too (to the shared folder by default)."""
+    records = refresh.stage(dashboard.site_records(_sites(spark, data_dir)))
+    return refresh.write_records(records, out_dir or work_path(spark, "export", stable_token(data_dir)))
 
 
 def workbook_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,11 +72,6 @@ def workbook_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_workbook_cells(_cells(spark, data_dir))
 
 
-def workbook_files_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Site rows straight from ``.xlsx`` files under ``folder``, decoded on executors."""
-    return ingest_workbook_cells(read_workbook_cells(spark, folder))
-
-
 # --- static report -----------------------------------------------------------
 
 def prepare_sites(spark: SparkSession, data_dir: str, start=DEFAULT_START) -> DataFrame:
@@ -155,6 +160,12 @@ def timeline_span_series(spark: SparkSession, data_dir: str, start=DEFAULT_START
     return dashboard.timeline_span_series(timeline_dashboard(spark, data_dir, start, site_type))
 
 
+def timeline_bars(spark: SparkSession, data_dir: str, start=DEFAULT_START,
+                  site_type: str = "all") -> DataFrame:
+    """Colour and description of each cohort's bar on the dashboard timeline."""
+    return dashboard.timeline_bars(timeline_dashboard(spark, data_dir, start, site_type), _styles(spark, data_dir))
+
+
 def record_counts(spark: SparkSession, data_dir: str, start=DEFAULT_START) -> DataFrame:
     """Sites loaded and kept, per site type."""
     return dashboard.record_counts(dashboard.dashboard_sites(_sites(spark, data_dir)), start)
@@ -170,6 +181,11 @@ def earliest_start(spark: SparkSession, data_dir: str, fallback=DEFAULT_START) -
     return dashboard.earliest_start(dashboard.dashboard_sites(_sites(spark, data_dir)), fallback)
 
 
+def completed_cohorts_display(spark: SparkSession, data_dir: str, start=DEFAULT_START) -> DataFrame:
+    """Finished cohorts of the static report as its table shows them, latest actual end first."""
+    return report.order_completed_latest_first(completed_cohorts_report(spark, data_dir, start))
+
+
 # --- report runs -------------------------------------------------------------
 
 def closed_quarter_periods(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,9 +204,9 @@ def period_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_runs_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dashboard office summary for every valid report run; skipped runs are logged."""
+    """Dashboard office summary for every valid report run; skipped runs are written and logged."""
     runs = _runs(spark, data_dir)
-    run_source.log_invalid_runs(runs)
+    run_source.write_invalid_runs(runs, work_path(spark, "skipped_runs", uuid.uuid4().hex))
     return batch.office_summary_per_run(dashboard.dashboard_sites(_sites(spark, data_dir)), runs)
 
 
@@ -213,6 +229,13 @@ def office_selection_exports(spark: SparkSession, data_dir: str) -> DataFrame:
         _styles(spark, data_dir))
 
 
+def report_runs_site_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dashboard map, with country, for every valid report run and its office selection."""
+    return batch.site_map_per_run(
+        dashboard.dashboard_sites(_sites(spark, data_dir)), _runs(spark, data_dir),
+        _styles(spark, data_dir))
+
+
 def site_type_breakdown(spark: SparkSession, data_dir: str, start=DEFAULT_START) -> DataFrame:
     """Dashboard office summary for each site type at once."""
     return batch.office_summary_per_site_type(
@@ -247,6 +270,11 @@ def workbook_site_map(spark: SparkSession, data_dir: str, start=DEFAULT_START) -
                              _styles(spark, data_dir), start)
 
 
+def workbook_completed_cohorts(spark: SparkSession, data_dir: str, start=DEFAULT_START) -> DataFrame:
+    """Static-report finished cohorts straight from landed workbook cells."""
+    return workbook.completed_cohorts(ingest_workbook_cells(_cells(spark, data_dir)), start)
+
+
 # --- whole runs --------------------------------------------------------------
 
 def static_report_refresh(spark: SparkSession, data_dir: str, start=DEFAULT_START,
@@ -260,7 +288,8 @@ def static_report_refresh(spark: SparkSession, data_dir: str, start=DEFAULT_STAR
     if start is None and end is None:
         start, end = closed_quarter_days(as_of or _dt.date.today())
     return refresh.static_report(spark, _sites(spark, data_dir), _styles(spark, data_dir),
-                                 start=start, end=end, out_dir=out_dir)
+                                 start=start, end=end,
+                                 out_dir=out_dir or work_path(spark, "static_report", stable_token(data_dir)))
 
 
 def interactive_report_refresh(spark: SparkSession, data_dir: str, start=DEFAULT_START,
@@ -268,7 +297,8 @@ def interactive_report_refresh(spark: SparkSession, data_dir: str, start=DEFAULT
                                out_dir: str | None = None) -> DataFrame:
     """Whole dashboard data run: site records plus dashboard tables, written."""
     return refresh.interactive_report(spark, _sites(spark, data_dir), _styles(spark, data_dir),
-                                      start=start, site_type=site_type, out_dir=out_dir)
+                                      start=start, site_type=site_type,
+                                      out_dir=out_dir or work_path(spark, "interactive_report", stable_token(data_dir)))
 
 
 # --- streams -----------------------------------------------------------------

@@ -131,7 +131,7 @@ def completed_cohorts(sites: DataFrame, *, order: str, null_label: str | None,
                       unique: bool = False, group: Sequence[str] = ()) -> DataFrame:
     """Completed-site count and likelihood breakdown per finished cohort.
 
-    ``order="count"``: labels by count descending, ties by first row; NULL
+    ``order="count"``: labels by count descending, ties by first site (smallest ``key``); NULL
     labels skipped. ``order="first_seen"``: labels by first row. A non-NULL
     ``null_label`` counts NULL likelihoods under that label.
     """
@@ -146,7 +146,7 @@ def completed_cohorts(sites: DataFrame, *, order: str, null_label: str | None,
     per_label = base.groupBy(*group, *keys, "label").agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("_done")).alias("done"),
-        F.min("row_id").alias("first_row"),
+        F.min(F.struct(*key)).alias("first_row"),
     )
     return breakdown(per_label, order=order, keys=[*group, *keys])
 

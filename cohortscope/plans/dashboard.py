@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ..functions.dates import day_literal, day_text, iso_datetime_text, sheet_date, span_ms
 from ..functions.labels import (
     cohort_label, dashboard_point_label, export_marker_size, export_point_label, marker_radius,
+    span_description,
 )
 from ..functions.numbers import finite_or_null
 from ..functions.rates import dashboard_rate
@@ -57,9 +58,13 @@ def site_map(selected: DataFrame, styles: DataFrame,
     """Site counts per office and place for the map, with radius, colour and label."""
     points = plottable(by_offices(selected, offices))
     counts = location_counts(points, REPORT_PLACE_KEYS, unique=unique)
-    styled = with_office_style(counts, styles)
-    return styled.select(
-        *REPORT_PLACE_KEYS, "site_count",
+    return map_columns(with_office_style(counts, styles))
+
+
+def map_columns(counts: DataFrame, group: Iterable[str] = ()) -> DataFrame:
+    """Display columns of map points."""
+    return counts.select(
+        *group, *REPORT_PLACE_KEYS, "site_count",
         marker_radius("site_count").cast("long").alias("radius"),
         "color", dashboard_point_label().alias("label"))
 
@@ -70,6 +75,13 @@ def timeline(selected: DataFrame) -> DataFrame:
     return timeline_columns(spans).orderBy(F.asc_nulls_last("office"), "start_date")
 
 
+def timeline_bars(spans: DataFrame, styles: DataFrame) -> DataFrame:
+    """Colour and description of each timeline bar; offices without a style have no colour."""
+    colors = styles.select("office", "color")
+    return spans.join(colors, "office", "left").select(
+        *COHORT_KEYS, "color", span_description().alias("description"))
+
+
 def timeline_columns(spans: DataFrame, group: Iterable[str] = ()) -> DataFrame:
     """Display columns of cohort spans."""
     return spans.select(

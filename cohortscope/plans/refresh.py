@@ -5,20 +5,22 @@ writing that typed copy as a Parquet table under the shared folder named by
 ``spark.checkpoint.dir``. The tables built afterwards read it back - columnar,
 so each reads only the columns it needs - instead of re-scanning the landed
 rows, and a lost executor costs a re-read of that table rather than a
-recomputation from the source. The staging table and every output are
-overwritten on each run, so a re-run after a stop starts clean.
+recomputation from the source. Every run stages in a folder of its own
+and overwrites its outputs, so a re-run after a stop starts clean.
 """
 
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.dates import period_key_text, to_day
 from ..operators.filters import active_since, by_site_type
-from ..session import stable_token, work_path
+from ..schema import RAW_SITE_COLUMNS
+from ..session import work_path
 from ..sources.sinks import write_csv, write_json_lines, write_parquet
 from ..sources.sites import typed_site_columns
 from . import dashboard, report
@@ -36,9 +38,13 @@ def write_records(records: DataFrame, out_dir: str) -> DataFrame:
     return records
 
 
-def stage(df: DataFrame, path: str) -> DataFrame:
-    """Writes ``df`` as Parquet at ``path`` (replacing it) and reads it back."""
-    write_parquet(df, path, mode=REPLACE)
+def stage(df: DataFrame) -> DataFrame:
+    """``df`` written as Parquet to a folder of this run's own, and read back.
+
+    No later run touches the folder, so frames built on it stay readable.
+    """
+    path = work_path(df.sparkSession, "staging", uuid.uuid4().hex)
+    write_parquet(df, path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -56,15 +62,14 @@ def static_report(spark: SparkSession, raw: DataFrame, styles: DataFrame, *, sta
     key = period_key_text(start, end)
     read_obs = Observation("static_rows_read")
     observed = raw.observe(read_obs, F.count(F.lit(1)).alias("rows_read"))
-    staging = work_path(spark, "staging", "static_" + stable_token(out, key))
-    prepared = stage(report.prepare_sites(observed, start), staging)
+    prepared = stage(report.prepare_sites(observed, start))
     log.info("static report %s: %d rows read, %d sites kept by the period",
              key, read_obs.get["rows_read"], prepared.count())
     write_parquet(report.site_map(prepared, styles, unique=True), f"{out}/map_points_{key}",
                   mode=REPLACE)
     write_parquet(report.timeline(prepared), f"{out}/timeline_{key}", mode=REPLACE)
     summary = report.office_summary(prepared, unique=True)
-    write_csv(summary, f"{out}/summary_{key}", single_file=True, mode=REPLACE)
+    write_csv(summary, f"{out}/summary_{key}", mode=REPLACE)
     write_csv(report.completed_cohorts(prepared, unique=True), f"{out}/completed_cohorts_{key}",
               mode=REPLACE)
     return summary
@@ -80,12 +85,10 @@ def interactive_report(spark: SparkSession, raw: DataFrame, styles: DataFrame, *
     """
     to_day(start)
     out = out_dir or work_path(spark, "interactive_report")
-    # The typed columns and the record text are both functions of the landed
-    # row, so one distinct() over them removes repeated deliveries exactly.
-    both = raw.select(*typed_site_columns(raw, recognition="date"),
-                      dashboard.site_record_column(raw).alias("record"))
-    staging = work_path(spark, "staging", "interactive_" + stable_token(out))
-    sites = stage(both.distinct(), staging)
+    # Repeated deliveries are exact copies, so they are removed before typing.
+    cells = raw.select("row_id", *[c for c in RAW_SITE_COLUMNS if c in raw.columns]).distinct()
+    sites = stage(cells.select(*typed_site_columns(cells, recognition="date"),
+                               dashboard.site_record_column(cells).alias("record")))
     loaded = sites.count()
     write_records(sites.select("row_id", "record"), out)
     selected = by_site_type(active_since(sites, start), site_type)

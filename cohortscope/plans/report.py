@@ -89,10 +89,11 @@ def office_summary(prepared: DataFrame, *, key: Sequence[str] = SITE_KEY,
     return order_summary(rows, nulls_last=False)
 
 
-def completed_cohorts(prepared: DataFrame, *, unique: bool = False) -> DataFrame:
+def completed_cohorts(prepared: DataFrame, *, key: Sequence[str] = SITE_KEY,
+                      unique: bool = False) -> DataFrame:
     """Finished cohorts: completed sites and likelihood labels by count."""
     keyed = drop_null_keys(prepared, COHORT_KEYS)
-    table = completed_breakdown(keyed, order="count", null_label=None, unique=unique)
+    table = completed_breakdown(keyed, order="count", null_label=None, key=key, unique=unique)
     return table.orderBy(*COMPLETED_KEYS)
 
 

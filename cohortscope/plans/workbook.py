@@ -40,3 +40,8 @@ def site_map(ingested: DataFrame, styles: DataFrame, start) -> DataFrame:
     """Static-report map counts of workbook sites."""
     return report.site_map(clean_workbook_sites(ingested, start), styles,
                            key=WORKBOOK_KEY, unique=True)
+
+
+def completed_cohorts(ingested: DataFrame, start) -> DataFrame:
+    """Static-report finished cohorts of workbook sites."""
+    return report.completed_cohorts(clean_workbook_sites(ingested, start), key=WORKBOOK_KEY, unique=True)

@@ -9,7 +9,6 @@ restarted driver, can read what was written.
 from __future__ import annotations
 
 import hashlib
-import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -26,9 +25,6 @@ RECOMMENDED_CONF = {
     "spark.ui.enabled": "false",
 }
 
-# Largest dimension (rows) this library broadcasts to every executor.
-BROADCAST_ROW_LIMIT = 100_000
-
 
 def build_session(master: str | None = None, app_name: str = "cohortscope",
                   conf: dict[str, str] | None = None) -> SparkSession:
@@ -44,9 +40,7 @@ def build_session(master: str | None = None, app_name: str = "cohortscope",
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir`` (or set on the SparkContext).
 
-    When nothing is configured, a local-mode session (one machine: tests,
-    development) gets a fresh scratch folder; any other session raises, since
-    a folder local to one machine would not survive losing that machine.
+    Raises when nothing is configured: a folder of one machine would be lost with it.
     """
     sc = spark.sparkContext
     path = spark.conf.get("spark.checkpoint.dir", None)
@@ -54,9 +48,6 @@ def shared_dir(spark: SparkSession) -> str:
         path = sc.getConf().get("spark.checkpoint.dir", None)
     if not path:
         path = sc.getCheckpointDir()
-    if not path and sc.master.startswith("local"):
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
-        path = sc.getCheckpointDir()
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage "

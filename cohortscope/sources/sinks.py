@@ -19,7 +19,7 @@ def write_csv(df: DataFrame, path: str, *, single_file: bool = False,
     ``single_file`` is for small, bounded tables only.
     """
     out = df.coalesce(1) if single_file else df
-    (out.write.mode(mode).option("header", True)
+    (out.write.mode(mode).option("header", True).option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss").csv(path))
 

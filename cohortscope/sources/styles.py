@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.joins import broadcast_if_bounded
 from ..schema import FALLBACK_COLOR, FALLBACK_LAYER
 
 OFFICE_STYLES = "office_styles"
@@ -21,13 +20,13 @@ def with_office_style(df: DataFrame, styles: DataFrame, *, layer: bool = False,
                       layer_fallback: str = FALLBACK_LAYER) -> DataFrame:
     """Adds ``color`` (and ``layer``) of the exactly equal office, else fallbacks.
 
-    The dimension is broadcast when its size is proven small; a NULL office
-    matches nothing.
+    A NULL office matches nothing. How the small table is joined is left to adaptive
+    execution, which knows its size.
     """
     cols = [F.col("office").alias("_style_office"), F.col("color").alias("_style_color")]
     if layer:
         cols.append(F.col("map_layer").alias("_style_layer"))
-    dim = broadcast_if_bounded(styles.select(*cols))
+    dim = styles.select(*cols)
     joined = df.join(dim, F.col("office") == F.col("_style_office"), "left")
     joined = joined.withColumn("color", F.coalesce(F.col("_style_color"), F.lit(color_fallback)))
     if layer:

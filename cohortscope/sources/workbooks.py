@@ -4,16 +4,9 @@
 the latest fetch of each workbook counts. Row 1 names the columns; columns are
 matched by exact header text, so column order may differ between workbooks.
 
-The plan is: latest fetch per file (aggregate over the small distinct
-(file, fetch) set), a join of the cells to those fetches, a join of body cells
-to their header, typing of each cell where it lies, then one aggregation per
-(workbook, sheet row) that gathers the row's cells. Nothing leaves the executors.
-
-Both joined tables are derived from the cells themselves (one row per fetch,
-one per header cell), so their size is only known at run time. They are not
-counted up front - that would be an extra pass over all cells - but left to
-adaptive execution, which broadcasts them when the measured size is small
-and otherwise shuffle-joins them, splitting a hot workbook's partitions.
+Cells of superseded fetches are dropped first, then the cells of each sheet row are
+gathered, and every row gets its workbook's header row, of which there is one for
+about as many rows as a sheet has. Typing runs on the gathered rows.
 """
 
 from __future__ import annotations
@@ -57,66 +50,38 @@ def _header_map() -> Column:
     return F.create_map(*pairs)
 
 
-def latest_cells(cells: DataFrame) -> DataFrame:
-    """Cells of the latest fetch of each workbook, with the workbook's name."""
-    latest = latest_fetches(cells)
-    return cells.drop("file_name").join(latest, "fetch_id")
-
-
-def workbook_headers(cells: DataFrame) -> DataFrame:
-    """(fetch_id, col) -> site column name, from the text cells of row 1."""
-    return (
-        cells.where((F.col("sheet_row") == 1) & (F.col("cell_type") == "s"))
-        .select("fetch_id", "col",
-                F.try_element_at(_header_map(), F.col("text_value")).alias("column"))
-        .where(F.col("column").isNotNull())
-    )
-
-
-def _typed_cell(kind: str) -> Column:
-    t, text = F.col("cell_type"), F.col("text_value")
+def _typed_cell(cell: Column, kind: str) -> Column:
+    t, text = cell["cell_type"], cell["text_value"]
     if kind == "date":
-        return (F.when(t == "d", F.col("date_value").cast("timestamp_ntz"))
+        return (F.when(t == "d", cell["date_value"].cast("timestamp_ntz"))
                 .when(t == "s", sheet_date(text)))
     if kind == "number":
-        return (F.when(t == "n", nan_to_null(F.col("number_value")))
+        return (F.when(t == "n", nan_to_null(cell["number_value"]))
                 .when(t == "s", parse_number(text)))
     return F.when(t == "s", missing_to_null(text)).when(t == "b", text)
 
 
 def ingest_workbook_cells(cells: DataFrame) -> DataFrame:
     """One typed site row per (file, sheet row) of each workbook's latest fetch."""
-    current = latest_cells(cells)
-    headers = workbook_headers(current)
-    body = current.where(F.col("sheet_row") > 1)
-    named = body.join(headers, ["fetch_id", "col"], "left")
-    column = F.col("column")
-    is_date = column.isin(*DATE_COLUMNS)
-    is_number = column.isin(*NUMBER_COLUMNS)
-    cell = F.struct(
-        F.col("col").alias("col"),
-        column.alias("column"),
-        F.when(is_date, _typed_cell("date")).alias("d"),
-        F.when(is_number, _typed_cell("number")).alias("n"),
-        F.when(~is_date & ~is_number, _typed_cell("text")).alias("t"),
-        (~((F.col("cell_type") == "s") & is_missing(F.col("text_value")))).alias("entry"),
-    )
-    rows = named.groupBy("file_name", "sheet_row").agg(
-        F.array_sort(F.collect_list(F.when(column.isNotNull(), cell))).alias("cells"))
-
-    def first_of(name: str) -> Column:
-        return F.get(F.filter("cells", lambda x: x["column"] == name), 0)
-
-    out: dict[str, Column] = {}
+    cell = F.struct("col", "cell_type", "text_value", "number_value", "date_value")
+    rows = (cells.join(latest_fetches(cells).select("fetch_id"), "fetch_id", "left_semi")
+            .groupBy("fetch_id", "file_name", "sheet_row")
+            .agg(F.array_sort(F.collect_list(cell)).alias("cells")))
+    heads = F.filter("cells", lambda c: (c["cell_type"] == "s") & c["text_value"].isin(*SITE_HEADERS))
+    names = F.map_from_entries(F.transform(heads, lambda c: F.struct(
+        c["col"], F.element_at(_header_map(), c["text_value"]))))
+    headers = rows.where("sheet_row = 1").select("fetch_id", names.alias("names"))
+    body = rows.where("sheet_row > 1").join(headers, "fetch_id", "left")
+
+    def first_filled(name: str) -> Column:
+        return F.get(F.filter("cells", lambda c: F.try_element_at("names", c["col"]) == name), 0).alias(name)
+
+    named = body.select("file_name", F.col("sheet_row").cast("int").alias("sheet_row"),
+                        *[first_filled(name) for name in SITE_HEADERS.values()])
+    entry = F.col("recognition_date")
+    columns = {"has_recognition_entry": entry.isNotNull() & ~F.coalesce(
+        (entry["cell_type"] == "s") & is_missing(entry["text_value"]), F.lit(False))}
     for name in SITE_HEADERS.values():
-        c = first_of(name)
-        if name in DATE_COLUMNS:
-            out[name] = c["d"]
-        elif name in NUMBER_COLUMNS:
-            out[name] = c["n"]
-        else:
-            out[name] = c["t"]
-    out["has_recognition_entry"] = F.coalesce(first_of("recognition_date")["entry"], F.lit(False))
-    result = rows.select("file_name", F.col("sheet_row").cast("int").alias("sheet_row"),
-                         *[v.alias(k) for k, v in out.items()])
-    return result.select(*WORKBOOK_SITE_COLUMNS)
+        kind = "date" if name in DATE_COLUMNS else "number" if name in NUMBER_COLUMNS else "text"
+        columns[name] = _typed_cell(F.col(name), kind)
+    return named.withColumns(columns).select(*WORKBOOK_SITE_COLUMNS)

@@ -40,7 +40,7 @@ from ..schema import (
     COMPLETED_KEYS, COMPLETED_YES, REPORT_PLACE_KEYS, TRACK_DROPOUT, TRACK_IMPLEMENTATION,
     TRACK_TRAINING, UNKNOWN_LIKELIHOOD,
 )
-from ..session import stable_token, work_path
+from ..session import RECOMMENDED_CONF, stable_token, work_path
 from ..sources.sites import LANDED_SITE_ROWS_SCHEMA, typed_site_columns
 from ..sources.styles import with_office_style
 
@@ -52,6 +52,17 @@ def _is_directory(spark: SparkSession, path: str) -> bool:
     return fs.getFileStatus(hpath).isDirectory()
 
 
+def _landed_state(spark: SparkSession, path: str) -> tuple[str, ...]:
+    """What tells one delivery of a single landed file from another that replaces it.
+
+    Files in a landing folder never change once they have landed, so a folder is
+    told by its path alone.
+    """
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    status = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hpath)
+    return (path,) if status.isDirectory() else (path, str(status.getModificationTime()), str(status.getLen()))
+
+
 def landed_schema(spark: SparkSession, path: str, recursive: bool):
     """Schema of the landed files; the declared site-row schema before any file lands."""
     try:
@@ -84,6 +95,8 @@ def read_site_stream(spark: SparkSession, path: str,
 # instead of resuming state it cannot read.
 STATE_VERSION = 2
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
 # Committed batches after the latest snapshot that trigger a new snapshot.
 SNAPSHOT_EVERY = 50
 
@@ -122,12 +135,13 @@ class SiteStream:
         self.build = build
         self.max_files_per_trigger = max_files_per_trigger
         root = base_dir or work_path(spark, "streams", name,
-                                     stable_token(STATE_VERSION, source, *params))
+                                     stable_token(STATE_VERSION, *_landed_state(spark, source), *params))
         self.checkpoint = f"{root}/checkpoint"
         self.sink = f"{root}/sink"
 
     def start(self, *, available_now: bool = True, processing_time: str | None = None):
         """Starts the stream; ``available_now`` processes what has landed, then stops."""
+        self.spark.conf.set(STATE_STORE, RECOMMENDED_CONF[STATE_STORE])  # keeps the ids seen out of memory
         rows = read_site_stream(self.spark, self.source, self.max_files_per_trigger)
         aggregated = self.build(rows)
         sink = self.sink
@@ -177,7 +191,7 @@ class SiteStream:
             parts.append(self.spark.read.schema(self.schema)
                          .parquet(f"{self.snapshots}/upto={snap}")
                          .withColumn("batch", F.lit(snap).cast("long")))
-        ids = [i for i in _child_ids(self.spark, self.sink, "batch")
+        ids = [i for i in _child_ids(self.spark, self.sink, "batch", committed=True)
                if snap is None or i > snap]
         if ids:
             parts.append(self.spark.read.schema(self._with_batch()).option("basePath", self.sink)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from collections import Counter
 
 import pytest
@@ -9,10 +11,14 @@ from pyspark.sql import functions as F
 
 from cohortscope import jobs
 from cohortscope.plans import dashboard
-from cohortscope.sources.runs import log_invalid_runs, parse_run_bounds, read_report_runs
+from cohortscope.sources.runs import parse_run_bounds, read_report_runs, valid_runs, write_invalid_runs
 from cohortscope.sources.sites import read_site_rows
 
 
+RUNS = ("run_id long, as_of timestamp_ntz, start_text string, end_text string, site_type string, "
+        "offices array<string>")
+
+
 def _rows(df, drop=()):
     cols = [c for c in df.columns if c not in drop]
     return Counter(tuple(r[c] for c in cols) for r in df.select(*cols).collect())
@@ -120,8 +126,35 @@ def test_span_series_unnests_and_is_ordered(spark, small_dir):
         assert starts == sorted(starts) and r.n_spans == len(starts)
 
 
-def test_skipped_runs_are_listed(spark, small_dir, caplog):
-    runs = read_report_runs(spark, f"{small_dir}/report_runs.parquet")
+def test_every_skipped_run_is_listed(spark, tmp_path, caplog):
+    day = dt.datetime(2024, 5, 17)
+    rows = [(i, day, "2024-13-01", "2024-12-31", None, None) for i in range(1500)]  # made-up unreadable bounds
+    runs = spark.createDataFrame([*rows, (9000, day, None, None, None, None)], RUNS)
     with caplog.at_level("WARNING", logger="cohortscope.runs"):
-        ids = log_invalid_runs(runs)
-    assert ids and str(ids[0]) in caplog.text
+        skipped = write_invalid_runs(runs, str(tmp_path / "skipped"))
+    assert sorted(r.run_id for r in skipped.collect()) == list(range(1500))
+    assert "1500" in caplog.text
+
+
+def test_run_bounds_worked_out_by_hand(spark):
+    day = dt.datetime(2024, 5, 17)
+    # Made-up requests.
+    runs = spark.createDataFrame([
+        (1, day, None, None, None, None), (2, day, "2023-02-01", "2023-03-01", "yes", ["A"]),
+        (3, day, "2023-02-30", "2023-03-01", "all", None), (4, day, "2023-02-01", None, "all", None),
+        (5, day, "2023-02-01", "2023-03-01", "Yes", None), (6, day, "2023-03-01", "2023-02-01\n", "no", None)], RUNS)
+    got = {r.run_id: (r.valid, r.site_type, str(r.period_start)[:10], str(r.period_end)[:10])
+           for r in parse_run_bounds(runs).collect()}
+    assert got[1] == (True, "all", "2024-01-01", "2024-03-31")
+    assert got[2] == (True, "yes", "2023-02-01", "2023-03-01")
+    assert not any(got[i][0] for i in (3, 4, 5, 6))
+
+
+def test_map_per_run_equals_separate_maps(spark, small_dir):
+    per_run = jobs.report_runs_site_map(spark, small_dir).collect()
+    runs = {r.run_id: r for r in valid_runs(spark.read.parquet(f"{small_dir}/report_runs.parquet")).collect()}
+    for run_id in sorted(runs)[:4]:
+        run = runs[run_id]
+        one = jobs.site_map_dashboard(spark, small_dir, run.period_start, run.site_type, run.offices)
+        assert sorted(map(str, one.collect())) == sorted(
+            str(type(r)(**{k: v for k, v in r.asDict().items() if k != "run_id"})) for r in per_run if r.run_id == run_id)

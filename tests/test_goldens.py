@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from conftest import rows_by
+from conftest import d, rows_by
 from pyspark.sql import functions as F
 
 from cohortscope.plans import dashboard, report
@@ -161,3 +161,43 @@ def test_repeated_deliveries_count_once(ten, styles):
     e = dashboard.completed_cohorts(dashboard.select_sites(ten, START)).collect()
     assert sorted(map(tuple, c)) == sorted(map(tuple, e))
     assert report.prepare_sites(twice, START).count() == 8
+
+
+def test_exact_text_of_numbers_dates_and_csv(spark, tmp_path):
+    from cohortscope.functions.dates import sheet_date
+    from cohortscope.functions.numbers import parse_number
+    from cohortscope.sources.sinks import write_csv
+
+    cells = spark.createDataFrame([("30.25\n",), ("30.25",), ("1/1/0000",), ("1/2/2024\n",), ("1/2/2024",)], "c string")
+    got = [tuple(r) for r in cells.select(parse_number("c"), sheet_date("c").cast("string")).collect()]
+    assert got == [(None, None), (30.25, None), (None, None), (None, None), (None, "2024-01-02 00:00:00")]
+    texts = [('say "hi", please',), ("back\\slash",), ('"',), (" a,b ",)]
+    write_csv(spark.createDataFrame(texts, "t string"), str(tmp_path / "csv"))
+    back = spark.read.option("header", True).option("escape", '"').csv(str(tmp_path / "csv"))
+    assert sorted(map(tuple, back.collect())) == sorted(texts)
+
+
+def test_display_order_and_bars_by_hand(spark):
+    from cohortscope.plans import dashboard, report
+
+    # Made-up cohorts.
+    done = spark.createDataFrame([("a", "x", "c", d("2024-01-01")), ("B", "x", "c", d("2024-01-01")),
+                                  ("a", "x", "c", d("2024-02-01"))],
+                                 "office string, cohort_name string, coach string, actual_end date")
+    assert [(r.office, r.actual_end.month) for r in report.order_completed_latest_first(done).collect()] == [
+        ("a", 2), ("B", 1), ("a", 1)]
+    spans = spark.createDataFrame([("A", "n", None, "s", "e"), (None, "m", "k", "s", "e")],
+                                  "office string, cohort_name string, coach string, start_text string, end_text string")
+    styles = spark.createDataFrame([("A", "#123456")], "office string, color string")
+    got = {r.cohort_name: (r.color, r.description) for r in dashboard.timeline_bars(spans, styles).collect()}
+    assert got == {"n": ("#123456", "n\nOffice: A\nCoach: null\nStart: s\nEnd: e"),
+                   "m": (None, "m\nOffice: null\nCoach: k\nStart: s\nEnd: e")}
+
+
+def test_missing_starts_come_last_within_an_office(spark):
+    from cohortscope.plans import report
+
+    sites = spark.createDataFrame([("A", "late", "c", d("2024-03-01"), d("2024-04-01")), ("A", "none", "c", None, d("2024-04-01")),
+                                   ("A", "early", "c", d("2024-01-01"), d("2024-04-01"))],
+                                  "office string, cohort_name string, coach string, start_date date, planned_end date")
+    assert [r.cohort_name for r in report.timeline(sites).collect()] == ["early", "late", "none"]
