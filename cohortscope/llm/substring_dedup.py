@@ -249,7 +249,7 @@ def remove_repeats(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "
     copies = (long_enough.join(first_of, ["x", "y", "end"]).where("id != first")
               .select("id", F.array(F.struct(F.lit(0).cast("long").alias("start"), "end")).alias("spans")).distinct())
     of_anchor = Window.partitionBy("anchor")
-    runs = (known.join(first_of.select(F.col("first").alias("id")).distinct(), "id", "left_semi")
+    runs = (known.join(first_of.select(F.col("first").alias("id")).distinct(), "id")
             .mapInArrow(_anchors(length), "anchor long, id long, place long")
             .withColumn("low", F.min("id").over(of_anchor)).withColumn("high", F.max("id").over(of_anchor))
             .where("low < high")
