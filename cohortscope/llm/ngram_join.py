@@ -30,7 +30,7 @@ from .word_hashes import bounded, mixed, word_hashes
 
 WORDS = 4
 PERCENT = 85
-NGRAMS_PER_BLOCK = 500_000
+NGRAMS_PER_BLOCK = 2_000_000
 
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 
