@@ -59,41 +59,41 @@ def ngram_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
 class Bands:
     """Classes of set sizes, and in how many parts sets of a class are compared.
 
-    Linked sets lie in one class or in neighbouring ones.
+    Linked sets lie in one class or in neighbouring ones. There are ``spare`` parts
+    more than needed, so linked sets agree in more than ``spare`` parts. Each set may
+    therefore leave out that many, if all sets leave out first what comes first in
+    one order: of the parts on which two sets agree, the last is kept by both. The
+    order begins with empty parts; then come those whose content most sets share.
     """
 
     def __init__(self, percent: int):
         self.percent = percent
         self.upto = [0]
         self.parts: list[int] = [0]
+        self.spare: list[int] = [0]
 
     def of(self, size: int) -> int:
         while self.upto[-1] < size:
             upto = max(self.upto[-1] + 1, self.upto[-1] * 100 // self.percent)
             differing = (upto + upto * 100 // self.percent) * (100 - self.percent) // (100 + self.percent)
             self.upto.append(upto)
-            self.parts.append(differing + 1 + self.spare(differing) if differing else 0)
+            self.spare.append(1 + differing // 4)
+            self.parts.append(differing + 1 + self.spare[-1] if differing else 0)
         return int(np.searchsorted(self.upto, size))
 
-    @staticmethod
-    def spare(parts: int) -> int:
-        """So many parts may be empty in a set and need no signature."""
-        return 1 + parts // 32
-
-    def signatures(self, grams: np.ndarray) -> np.ndarray:
-        """A hash of the content of each part, for comparing with either class."""
-        found = [np.zeros(0, np.uint64)]
+    def signatures(self, grams: np.ndarray) -> Iterator[tuple[np.ndarray, int, int]]:
+        """For comparing with either class: a hash of each part's content, the class, how many may still go."""
         own = self.of(len(grams))
         for band in (own - 1, own):
             if parts := self.parts[band]:  # else only equal sets can be linked
                 part = ((grams >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
                 starts = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]]))
                 sums, held = np.add.reduceat(mixed(grams), starts), part[starts]
-                if parts - len(held) > self.spare(parts):
-                    empty = np.setdiff1d(np.arange(parts, dtype=np.uint64), held)
+                spare = self.spare[band] - (parts - len(held))
+                if spare < 0:
+                    empty = np.setdiff1d(np.arange(parts, dtype=np.uint64), held)[self.spare[band]:]
                     sums, held = np.concatenate([sums, 0 * empty]), np.concatenate([held, empty])
-                found.append(mixed(sums + mixed(held + np.uint64(band << 32))))
-        return np.concatenate(found)
+                yield mixed(sums + mixed(held + np.uint64(band << 32))), band, max(spare, 0)
 
 
 class Groups:
@@ -226,9 +226,14 @@ def _signatures(words: int, percent: int):
     def signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bands = Bands(percent)
         for batch in bounded(batches, "text"):
-            found = [bands.signatures(s) if len(s) else s for s in ngram_sets(batch["text"], words)]
-            ids = np.repeat(batch["id"].to_numpy(), [len(x) for x in found])
-            yield pa.record_batch([np.concatenate(found).view(np.int64), ids], ["signature", "id"])
+            rows = [(doc, *found) for doc, grams in zip(batch["id"].to_pylist(), ngram_sets(batch["text"], words), strict=True)
+                    if len(grams) for found in bands.signatures(grams)]
+            if rows:
+                ids, found, band, spare = zip(*rows, strict=True)
+                sizes = [len(f) for f in found]
+                yield pa.record_batch([np.concatenate(found).view(np.int64),
+                                       *(np.repeat(np.array(c, np.int64), sizes) for c in (ids, band, spare))],
+                                      ["signature", "id", "band", "spare"])
     return signatures
 
 
@@ -270,10 +275,13 @@ def similar_documents(docs: DataFrame, *, id_col: str = "doc_id", text_col: str
     distinct = prints.where("id is not null and size > 0").groupBy(*same).agg(F.min("id").alias("first"))
 
     known = texts.where("id is not null")
-    by_signature = Window.partitionBy("signature").orderBy("id")
-    stars = (known.mapInArrow(_signatures(words, percent), "signature long, id long")
-              .withColumn("other", F.first("id").over(by_signature))
-              .where("other < id").select("id", "other").distinct())
+    by_signature = Window.partitionBy("signature")
+    most_shared_first = Window.partitionBy("id", "band", "spare").orderBy(F.desc("sharing"), "signature")
+    stars = (known.mapInArrow(_signatures(words, percent), "signature long, id long, band long, spare long")
+             .withColumn("sharing", F.count(F.lit(1)).over(by_signature)).where("sharing > 1")
+             .withColumn("place", F.row_number().over(most_shared_first)).where("place > spare")
+             .withColumn("other", F.min("id").over(by_signature))
+             .where("other < id").select("id", "other").distinct())
     near = connected_components(stars, "id", "other")
     near = near.union(near.select("component", "component").distinct())
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 
+import numpy as np
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from cohortscope.llm.byte_pairs import PIECES, Encoder, decode_ids, encode_texts
 from cohortscope.llm.html_text import extract_text, main_text
 from cohortscope.llm.jobs import rank_file
 from cohortscope.llm.line_dedup import dedup_lines
-from cohortscope.llm.ngram_join import similar_documents
+from cohortscope.llm.ngram_join import Bands, similar_documents
 from cohortscope.llm.substring_dedup import remove_repeats
 
 SCHEMA = "doc_id long, text string, source string, id string, size string, starts string"
@@ -166,6 +167,23 @@ def test_similar_documents_are_those_of_brute_force(spark):
     assert similar_documents(table(spark, [])).count() == 0
 
 
+def test_linked_sets_keep_a_common_signature_whichever_parts_are_shared_most():
+    rng = np.random.default_rng(4)
+    bands = Bands(80)
+
+    def kept(grams, sharing):
+        signatures = set()
+        for found, _, spare in bands.signatures(np.sort(grams)):
+            signatures |= set(sorted(found.tolist(), key=lambda s: (-(s * sharing % 7), s))[spare:])
+        return signatures
+
+    for size in [5, 9, 10, 11, 20, 45, 100, 333, 1000] * 20:
+        differing = size * 20 // 180  # on either side, as many as the threshold allows
+        grams = rng.integers(0, 1 << 64, size + differing, np.uint64)
+        sharing = int(rng.integers(1, 1 << 40))
+        assert kept(grams[:size], sharing) & kept(grams[differing:], sharing) or not differing
+
+
 # Made-up pages.
 LONG = "This is one of the paragraphs that the page has to say, and it is long enough to be judged by itself."
 
