@@ -13,9 +13,10 @@ from __future__ import annotations
 
 import base64
 import heapq
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,7 @@ from .word_hashes import bounded
 # How a text is cut into pieces, each encoded by itself.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LEAF_BYTES = 6
-CACHED_PIECES = 300_000
+CACHED_PIECES = 100_000
 ROWS_AT_ONCE = 200
 
 
@@ -110,30 +111,20 @@ class Encoder:
         half = len(data) // 2
         return self.join(self.tree(data[:half]), self.tree(data[half:]))
 
-    def _piece(self, piece: str) -> tuple[int, ...]:
+    def _piece(self, piece: str) -> bytes:
+        """A piece's ids as 4 bytes each, which is small to keep and quick to put on end."""
         data = piece.encode()
         rank = self.ranks.get(data)
-        return (rank,) if rank is not None else tuple(self.tree(data))
+        return array("i", self.tree(data) if rank is None else (rank,)).tobytes()
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a whole text."""
-        return np.fromiter(chain.from_iterable(map(self.piece, self.split(text))), np.int32)
+        return np.frombuffer(b"".join(map(self.piece, self.split(text))), np.int32)
 
     def decode(self, ids) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
 
 
-# The vocabulary's encoder, kept by a worker between tasks for its cached pieces.
-_ENCODERS: dict[str, Encoder] = {}
-
-
-def _encoder(path: str, ranks: Broadcast) -> Encoder:
-    if path not in _ENCODERS:
-        _ENCODERS.clear()
-        _ENCODERS[path] = Encoder(ranks.value)
-    return _ENCODERS[path]
-
-
 def _with(batch: pa.RecordBatch, name: str, values: pa.Array) -> pa.RecordBatch:
     """``batch`` with the column ``name`` at its end."""
     kept = [c for c in batch.schema.names if c != name]
@@ -155,7 +146,7 @@ def encode_texts(docs: DataFrame, ranks_path: str, *, text_col: str = "text",
     ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(ranks_path, ranks)
+        encoder = Encoder(ranks.value)
         for batch in bounded(batches, text_col):
             ids = [encoder.encode(text.as_py() or "") for text in batch[text_col]]
             ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
@@ -173,7 +164,7 @@ def decode_ids(docs: DataFrame, ranks_path: str, *, ids_col: str = "ids",
     ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(ranks_path, ranks)
+        encoder = Encoder(ranks.value)
         for whole in batches:
             for start in range(0, len(whole), ROWS_AT_ONCE):
                 batch = whole.slice(start, ROWS_AT_ONCE)
