@@ -51,6 +51,29 @@ def test_every_row_is_in_the_mix_and_shares_hold_while_sources_last(spark):
     assert mix_sources(docs).count() == len(rows)
 
 
+def test_each_of_many_small_sources_is_spread_by_its_own_weight(spark):
+    rows = [(i, "x" * 100, str(i % 2000)) for i in range(40_000)]
+    rows += [(50_000 + i, "x" * 100, "2000") for i in range(40)]  # twice the text
+    got = mix_sources(table(spark, rows), block_chars=1000).orderBy("mix_slot", "mix_offset").collect()
+    assert len(got) == len(rows) and len({r["mix_source"] for r in got}) == 2001
+    places = {}
+    for place, r in enumerate(got):
+        places.setdefault(r["mix_source"], []).append(place)
+    for name, found in places.items():
+        pace = 2001.4 / (2 ** 0.5 if name == "2000" else 1)
+        assert all(abs(place - (k + 0.5) * pace) < pace for k, place in enumerate(found[:20]))
+
+
+def test_a_source_keeps_to_its_exact_weight_in_a_long_mix(spark):
+    # Weights that no thousandths can state, over some 60 periods.
+    weights = {"a": 1.4, "b": 998.6}
+    docs = spark.range(60_000).select(F.col("id").alias("doc_id"), F.lit("x" * 10).alias("text"),
+                                      F.when(F.col("id") < 100, "a").otherwise("b").alias("source"))
+    got = mix_sources(docs, weights, block_chars=10).orderBy("mix_slot").select("mix_source").collect()
+    found = [place for place, r in enumerate(got) if r["mix_source"] == "a"]
+    assert all(abs(place * 0.0014 - k) < 2 for k, place in enumerate(found) if place < 59_000)
+
+
 def test_only_oversized_buckets_are_split(spark, tmp_path):
     rng = random.Random(2)
     rows = [(i, "x" * rng.randrange(200), "s") for i in range(2000)]
