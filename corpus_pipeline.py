@@ -47,12 +47,17 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of each document, and whether they decode to its text."""
+    """Token ids of each document, whether they decode to its text, and its place in the mix.
+
+    Files are not read back in the order of their rows, so the place is worked out here,
+    from ids and volumes as in ``mix``; order by ``mix_slot`` and ``mix_offset`` to read the mix.
+    """
     path = rank_file()
-    coded = decode_ids(encode_texts(docs.select("doc_id", "source", "text"), path), path)
+    placed = mix_sources(docs.select("doc_id", "source", "text")).drop("mix_source", "mix_block")
+    coded = decode_ids(encode_texts(placed, path), path)
     text = F.coalesce("text", F.lit("")).cast("binary")
     return coded.select("doc_id", "source", "ids", F.size("ids").alias("n_tokens"),
-                        (F.col("decoded") == text).alias("decodes"))
+                        (F.col("decoded") == text).alias("decodes"), "mix_slot", "mix_offset")
 
 
 STAGES = [
