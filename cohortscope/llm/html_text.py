@@ -6,6 +6,13 @@ make it boilerplate; enough length and stop words make it text; what is short or
 has few stop words stays open. The second pass gives open blocks the label of the
 nearest decided neighbour. The ends of an article element count as text there, and
 the ends of the page as boilerplate.
+
+Forms, headers and elements named like a sidebar or widget often wrap a whole page.
+They are boilerplate unless they hold an article or main element. On a page without
+such elements, and within them where they have no other long text, those with most of the
+page's long text aren't boilerplate either; on a page without such elements none is if
+no long text were left. Comments, consent notices and links to related
+pages stay boilerplate, as their parts are often article elements themselves.
 """
 
 from __future__ import annotations
@@ -36,7 +43,7 @@ también todo y ya
 """.split())
 
 # Elements whose content is never text, and elements that hold boilerplate.
-UNSEEN = frozenset(["head", "form", "noscript", "template", "select", "button", "svg", "iframe", "object",
+UNSEEN = frozenset(["head", "noscript", "template", "select", "button", "svg", "iframe", "object",
                     "canvas", "audio", "video", "dialog", "datalist"])
 ASIDE = frozenset(["nav", "footer", "aside", "menu"])
 MAIN = frozenset(["article", "main"])
@@ -45,12 +52,17 @@ VOID = frozenset(["area", "base", "br", "col", "embed", "hr", "img", "input", "l
 INLINE = frozenset("""a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark meter
 output q ruby rp rt s samp small span strike strong sub sup time tt u var wbr""".split())
 
-# Words in a class, id or role that name boilerplate.
-ASIDE_NAMES = frozenset("""ad ads advert advertisement adverts advertising alert banner breadcrumb breadcrumbs
-comment comments complementary contentinfo consent cookie cookies discussion disqus footer login menu modal nav
-navbar navigation newsletter notice notices notification outbrain pagination popup promo promotion related replies
-respond search share sharing sidebar signup social sponsor sponsored subscribe subscription taboola toolbar widget""".split())
-HEADER_NAMES = frozenset(["header", "masthead", "topbar"])
+# Whole names in a class, id or role that say what an element holds, and those that say where it stands.
+ASIDE_NAMES = frozenset("""comment comments comment-list comment-respond comments-area comments-section consent cookie
+cookie-banner cookie-bar cookie-consent cookie-notice cookies discussion disqus disqus-thread outbrain post-comments
+related related-articles related-posts replies respond taboola""".split())
+WRAPPER_NAMES = frozenset("""ad ads advert advertisement adverts advertising alert banner breadcrumb breadcrumbs
+complementary contentinfo footer left-sidebar login main-footer main-menu main-nav main-navigation menu modal nav
+nav-links nav-menu navbar navigation newsletter newsletter-signup notice notices notification page-footer pagination
+popup post-navigation promo promotion right-sidebar search search-form share share-buttons sharing sidebar
+sidebar-left sidebar-right signup site-footer site-nav site-navigation social social-links social-share sponsor
+sponsored subscribe subscription toolbar widget widget-area""".split())
+HEADER_NAMES = frozenset(["header", "main-header", "masthead", "page-header", "site-header", "topbar"])
 
 _TOKEN = re.compile(r"""
     <!--.*?(?:-->|\Z) | <[!?][^>]*(?:>|\Z)
@@ -67,19 +79,57 @@ _WORD = re.compile(r"[^\W\d_]+")
 class Block:
     aside: bool
     main: int  # which article or main element it is in; 0 for none
+    wrapper: int = 0  # the innermost one it is in; 0 for none
     parts: list[str] = field(default_factory=list)
     linked: int = 0
     text: str = ""
 
 
+@dataclass
+class Wrapper:
+    outer: int
+    within: bool = False  # an article or main element
+    article: bool = False  # whether it holds one
+    main: bool = False
+    chars: int = 0  # of long text
+
+
 def _names(attributes: str) -> set[str]:
-    return {name for value in _NAMES.findall(attributes) for name in re.split(r"[^a-z]+", value.lower())}
+    return {name for value in _NAMES.findall(attributes) for name in value.strip("\"'").lower().replace("_", "-").split()}
+
+
+def _is_long(block: Block) -> bool:
+    return len(block.text) >= SHORT_CHARS and block.linked <= LINK_SHARE * len(block.text)
+
+
+def _mark_wrapped(found: list[Block], wrappers: list[Wrapper]) -> None:
+    """Marks the blocks in wrappers that are boilerplate."""
+    long = [b for b in found if not b.aside and _is_long(b)]
+    for block in long:
+        wrappers[block.wrapper].chars += len(block.text)
+    for wrapper in wrappers[:0:-1]:
+        wrappers[wrapper.outer].chars += wrapper.chars
+    articles = any(b.main and not b.aside for b in found)
+    mains = any(w.main for w in wrappers)  # then articles elsewhere are teasers
+    for by_share in (False, True):
+        closed = [False]
+        for w in wrappers[1:]:
+            most = by_share and (w.within or not articles) and 2 * w.chars > wrappers[0].chars
+            holds = w.main or w.article and not mains or most
+            closed.append(closed[w.outer] or not holds)
+        left = [b for b in long if not closed[b.wrapper]]
+        if any(b.main for b in left):
+            break
+    if left or articles or not long:
+        for block in found:
+            block.aside = block.aside or closed[block.wrapper]
 
 
 def blocks(html: str) -> list[Block]:
     """The blocks of a page that hold text, in its order."""
     found: list[Block] = []
-    open_tags: list[tuple[str, bool, bool, int]] = [("", False, False, 0)]  # name, unseen, aside, main
+    wrappers = [Wrapper(0)]  # the first is the page
+    open_tags: list[tuple[str, bool, bool, int, int]] = [("", False, False, 0, 0)]  # name, unseen, aside, main, wrapper
     block, mains, links, breaks = Block(False, 0), 0, 0, 0
 
     def finish() -> None:
@@ -87,7 +137,8 @@ def blocks(html: str) -> list[Block]:
         block.text = " ".join(unescape("".join(block.parts)).split())
         if block.text:
             found.append(block)
-        block = Block(*open_tags[-1][2:])
+        _, _, aside, main, wrapper = open_tags[-1]
+        block = Block(aside, main, wrapper)
 
     for token in _TOKEN.finditer(html):
         if (text := token["text"]) is not None:
@@ -110,7 +161,7 @@ def blocks(html: str) -> list[Block]:
             links = 0 if ends else 1
         if tag in INLINE:
             names = _names(token["rest"] or "") if not ends and tag != "a" and token["rest"] else ()
-            if not names or ASIDE_NAMES.isdisjoint(names):
+            if not names or ASIDE_NAMES.isdisjoint(names) and WRAPPER_NAMES.isdisjoint(names):
                 continue
         breaks = 0
         if ends:
@@ -118,19 +169,29 @@ def blocks(html: str) -> list[Block]:
             if at:
                 del open_tags[at:]
         elif tag not in VOID and tag != "p":
-            _, unseen, aside, main = open_tags[-1]
+            _, unseen, aside, main, wrapper = open_tags[-1]
             names = _names(token["rest"] or token["rest2"] or "")
             header = tag == "header" or not names.isdisjoint(HEADER_NAMES)
             if tag in MAIN:
                 mains += 1
                 main = mains
+                aside = aside and tag != "main"
+                kind, outer = tag, wrapper
+                wrappers[0].main = wrappers[0].main or tag == "main"
+                while outer and not aside and not getattr(wrappers[outer], kind):
+                    setattr(wrappers[outer], kind, True)
+                    outer = wrappers[outer].outer
             elif tag != "body":
-                aside = aside or tag in ASIDE or not names.isdisjoint(ASIDE_NAMES) or header and not main
-            open_tags.append((tag, unseen or tag in UNSEEN, aside, main))
+                aside = aside or tag in ASIDE or not names.isdisjoint(ASIDE_NAMES)
+                if tag == "form" or not names.isdisjoint(WRAPPER_NAMES) or header and not main:
+                    wrappers.append(Wrapper(wrapper, main > 0))
+                    wrapper = len(wrappers) - 1
+            open_tags.append((tag, unseen or tag in UNSEEN, aside, main, wrapper))
         if tag == "body":  # a head that was never closed ends here
-            open_tags[:] = [("", False, False, 0)]
+            open_tags[:] = [("", False, False, 0, 0)]
         finish()
     finish()
+    _mark_wrapped(found, wrappers)
     return found
 
 

@@ -203,6 +203,14 @@ def test_page_text_leaves_out_what_is_not_the_article(spark):
     assert extract_text(pages.limit(0)).count() == 0
 
 
+def test_wrappers_of_the_whole_text_are_no_boilerplate():
+    for start, end in [("<div class='has-sidebar'><main>", "</main></div>"), ("<div class='sidebar'><article>", "</article></div>"),
+                       ("<div class='elementor-widget-container'>", "</div>"), ("<form id='aspnetForm'><div>", "</div></form>"),
+                       ("<article><form>", "</form></article>"), ("<div class='widget'>", "</div>")]:
+        page = f"<body>{start}<p>{LONG}<p>{LONG}{end}<div class='comments'><article>{LONG}</article></div><div class='ad'>{LONG}</div>"
+        assert main_text(page) == f"{LONG}\n\n{LONG}", start
+
+
 def test_operators_run_over_the_small_tables(spark, small_dir):
     docs = spark.read.parquet(os.path.join(small_dir, "documents.parquet"))
     n = docs.count()
