@@ -7,6 +7,9 @@ has few stop words stays open. The second pass gives open blocks the label of th
 nearest decided neighbour. The ends of an article element count as text there, and
 the ends of the page as boilerplate.
 
+Where most of a page's long text has few known stop words, its language is not among the
+listed ones, and blocks with enough length and few links are text.
+
 Forms, headers and elements named like a sidebar or widget often wrap a whole page.
 They are boilerplate unless they hold an article or main element. On a page without
 such elements, and within them where they have no other long text, those with most of the
@@ -30,7 +33,7 @@ SHORT_CHARS = 70
 LINK_SHARE = 0.5
 STOP_SHARE = 0.15
 
-# Frequent function words of English, French, German and Spanish.
+# Frequent function words of English, French, German, Spanish, Italian, Portuguese, Dutch, Polish and Russian.
 STOP_WORDS = frozenset("""
 a about all an and are as at be but by can for from had has have he her his i if in is it its more not of on
 one or she so that the their there they this to was we were what when which who will with would you
@@ -40,6 +43,12 @@ aber als am auch auf aus bei das dass dem den der die ein eine einen einer es f
 nicht noch nur oder sein sich sie sind um und von vor war wie wir wird zu zum zur über
 al como con del el ella ellos era esta este ha hay las lo los muy más no o para pero por sin sobre su sus
 también todo y ya
+che chi come con da dal della delle di e gli ha hanno i il in non nel nella per più questo sono una uno
+ao aos as com da das do dos em foi não na nas no nos o os pela pelo são seu sua um uma você
+aan bij dat deze dit een en het hij ik maar met niet of ook op te van voor was wordt zijn
+ale być co czy dla do i jak jako jest już która które który na nie o od po przez się są tak to tym w z za że
+а без был была были было бы в во все для до его ее если же за и из или их к как когда мы на не но о он она они от по
+при с со так также то только у что это я
 """.split())
 
 # Elements whose content is never text, and elements that hold boilerplate.
@@ -72,6 +81,7 @@ _TOKEN = re.compile(r"""
   | (?P<text>[^<]+|<)
 """, re.VERBOSE | re.DOTALL | re.IGNORECASE)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
+_DENSE = re.compile(r"[\u3040-\u30ff\u3400-\u9fff\uac00-\ud7af]")  # one such letter says as much as three others
 _WORD = re.compile(r"[^\W\d_]+")
 
 
@@ -99,7 +109,10 @@ def _names(attributes: str) -> set[str]:
 
 
 def _is_long(block: Block) -> bool:
-    return len(block.text) >= SHORT_CHARS and block.linked <= LINK_SHARE * len(block.text)
+    size = len(block.text)
+    if size < SHORT_CHARS:
+        size += 2 * len(_DENSE.findall(block.text))
+    return size >= SHORT_CHARS and block.linked <= LINK_SHARE * len(block.text)
 
 
 def _mark_wrapped(found: list[Block], wrappers: list[Wrapper]) -> None:
@@ -199,7 +212,7 @@ def first_label(block: Block) -> bool | None:
     """True for text, False for boilerplate, None where the block alone doesn't tell."""
     if block.aside or block.linked > LINK_SHARE * len(block.text):
         return False
-    if len(block.text) < SHORT_CHARS:
+    if not _is_long(block):
         return None
     words = _WORD.findall(block.text.lower())
     if sum(w in STOP_WORDS for w in words) >= STOP_SHARE * max(1, len(words)):
@@ -211,6 +224,10 @@ def main_text(html: str) -> str:
     """The blocks that are text, joined by blank lines."""
     page = blocks(html)
     first = [first_label(b) for b in page]
+    unknown = [i for i, b in enumerate(page) if first[i] is None and _is_long(b)]
+    if sum(len(page[i].text) for i in unknown) > sum(len(b.text) for b, label in zip(page, first, strict=True) if label):
+        for i in unknown:
+            first[i] = True
 
     def seen(order: range) -> list[tuple[int, bool]]:
         """For each block the distance to the last decided one before it in this order, and its label."""

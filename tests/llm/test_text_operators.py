@@ -211,6 +211,15 @@ def test_wrappers_of_the_whole_text_are_no_boilerplate():
         assert main_text(page) == f"{LONG}\n\n{LONG}", start
 
 
+def test_text_in_any_language_is_found():
+    for text in ["Мы вышли из дома рано утром, и на улице ещё не было никого, кроме старого дворника с метлой.",
+                 "Wyszliśmy z domu wcześnie rano i na ulicy nie było jeszcze nikogo, tylko stary dozorca z miotłą.",
+                 "Lähdimme kotoa varhain aamulla, eikä kadulla näkynyt vielä ketään muuta kuin vanha talonmies luutineen.",
+                 "我们一大早就离开了家，街上还没有什么人，只有一位老清洁工拿着扫帚在慢慢地打扫。"]:
+        page = f"<body><div><a href='/'>{text}</a></div><div><p>{text}<p>{text}</div><footer>{text}</footer>"
+        assert main_text(page) == f"{text}\n\n{text}"
+
+
 def test_operators_run_over_the_small_tables(spark, small_dir):
     docs = spark.read.parquet(os.path.join(small_dir, "documents.parquet"))
     n = docs.count()
