@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -73,3 +74,16 @@ def test_near_duplicates_are_those_of_brute_force(spark, vectors, block_rows):
     for r in got:
         i = r["vec_id"]
         assert (r["n_links"], r["component_id"], r["kept"]) == (len(near.get(i, ())), group[i], group[i] == i)
+
+
+def test_default_parameters_find_nearly_all_links_of_brute_force(spark):
+    rng = np.random.default_rng(3)
+    a, b = rng.standard_normal((2, 2000, 64))
+    a /= np.linalg.norm(a, axis=1, keepdims=True)
+    b -= (a * b).sum(axis=1, keepdims=True) * a
+    b /= np.linalg.norm(b, axis=1, keepdims=True)
+    rows = np.concatenate([a, 0.901 * a + math.sqrt(1 - 0.901 ** 2) * b]).astype(np.float32)
+    exact = rows.astype(float) / np.linalg.norm(rows.astype(float), axis=1, keepdims=True)
+    links = int((exact @ exact.T >= 0.9).sum()) - len(rows)
+    found = near_duplicates(table(spark, list(enumerate(rows.tolist())))).agg(F.sum("n_links")).first()[0]
+    assert links >= 4000 and 0.96 * links <= found <= links
