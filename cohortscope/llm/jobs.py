@@ -17,13 +17,24 @@ from .html_text import extract_text
 from .line_dedup import dedup_lines
 from .mixing import mix_sources
 from .ngram_join import similar_documents
+from .phrase_mining import mine_phrases
 from .quality import select_quality
 from .sharding import shard
 from .substring_dedup import remove_repeats
 from .topk_search import top_matches
+from .url_filter import judge_urls
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
+#: Which hosts and paths are allowed or blocked; the longest fitting rule counts.
+URL_RULES = {
+    "org/": "allow",
+    "example.org/es/": "block",
+    "example.org/en/1": "block",
+    "com/fr/": "allow",
+    "com/de/": "block",
+}
+
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -96,3 +107,13 @@ def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents with nearly equal word 4-grams."""
     return similar_documents(_table(spark, data_dir, "documents"))
+
+
+def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each web page's URL is allowed or blocked."""
+    return judge_urls(_table(spark, data_dir, "pages"), URL_RULES)
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language that stick together most."""
+    return mine_phrases(_table(spark, data_dir, "documents"))
