@@ -28,12 +28,12 @@ TOP = 2000
 WITHIN = 50
 PIECE_ENDS = b".,;:!?\n\v\f\r"
 GAPS = b" \t"
-SUFFIXES = 1 << 22  # a task sorts about so many
+SUFFIXES = 1 << 21  # a task sorts about so many
 _PLAIN = 1 << 12  # parts up to this size are sorted together
 _SKETCH_BITS = 24
 _HOT_SHARE = 1000
 _HOT_WORDS = 1 << 20
-_BLOCK = 1 << 22
+_BLOCK = 1 << 23
 _BASE = np.uint64(0x9E3779B97F4A7C13)
 _LOWER = np.arange(256)
 _LOWER[ord("A"):ord("Z") + 1] += 32
@@ -118,18 +118,19 @@ def _sketch(words: DataFrame) -> np.ndarray:
     return bits
 
 
-def _combined(columns: list[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray]:
-    """Rows that are equal in all columns as one, and how many there were of each."""
-    whole = columns[0]
-    for column in columns[1:]:
-        whole = mixed(whole * np.uint64(3) + column)
-    _, first, n = np.unique(whole, return_index=True, return_counts=True)
-    return [c[first] for c in columns], n
+def _combined(words: list[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray]:
+    """Equal suffixes as one, in order of their words, and how many there were of each."""
+    order = np.lexsort(words[::-1])
+    words = [w[order] for w in words]
+    new = np.ones(len(order), bool)
+    new[1:] = np.logical_or.reduce([w[1:] != w[:-1] for w in words])
+    starts = np.flatnonzero(new)
+    return [w[starts] for w in words], np.diff(starts, append=len(order))
 
 
 def _suffixes(frequent: Broadcast, hot: Broadcast):
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The first three words of each suffix (0: none, or a rare one) and where it goes."""
+        """The first three words of each suffix (0: none, or a rare one) and how many of them are very frequent."""
         shift = np.uint64(64 - _SKETCH_BITS)
         is_frequent, is_hot = (np.unpackbits(s.value, bitorder="little").view(bool) for s in (frequent, hot))
         for batch in bounded(batches, "text", _BLOCK):
@@ -140,10 +141,10 @@ def _suffixes(frequent: Broadcast, hot: Broadcast):
             start = np.flatnonzero(known[:-1] & follows)
             third = np.where(follows[start + 1], code[start + 2], np.uint64(0))
             (a, b, c), n = _combined([code[start], code[start + 1], third])
-            spread = is_hot[a >> shift] & is_hot[b >> shift]
-            route = mixed(mixed(a * np.uint64(3) + b) + np.where(spread, c, np.uint64(0))) >> np.uint64(32)
-            yield pa.record_batch([route.astype(np.uint32).view(np.int32), *(x.view(np.int64) for x in (a, b, c)),
-                                   n.astype(np.int32), spread], ["route", "a", "b", "c", "n", "spread"])
+            first_hot = is_hot[a >> shift]
+            hot_words = first_hot.astype(np.int8) + (first_hot & is_hot[b >> shift])
+            yield pa.record_batch([*(x.view(np.int64) for x in (a, b, c)), n.astype(np.int32), hot_words],
+                                  ["a", "b", "c", "n", "hot"])
     return suffixes
 
 
@@ -208,7 +209,7 @@ def _plainly_sorted(words: list[np.ndarray], n: np.ndarray, least: Sequence[int]
     return found
 
 
-_SUFFIX_TYPES = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("c", pa.int64()), ("n", pa.int32()), ("spread", pa.bool_())])
+_SUFFIX_TYPES = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("c", pa.int64()), ("n", pa.int32()), ("hot", pa.int8())])
 
 
 def _phrases(least: int):
@@ -216,7 +217,7 @@ def _phrases(least: int):
         table = pa.Table.from_batches(batches, _SUFFIX_TYPES)
         never = np.iinfo(np.int64).max  # single words are counted elsewhere
         for spread, of_two in ((False, least), (True, 1)):  # of a spread pair other tasks have shares too
-            part = table.filter(pc.equal(table["spread"], spread))
+            part = table.filter(pc.equal(pc.equal(table["hot"], 2), spread))
             words = [part[c].to_numpy().view(np.uint64) for c in "abc"]
             row, size, count = sorted_counts(words, part["n"].to_numpy().astype(np.int64), (never, of_two, least))
             third = np.where(size > 2, words[2][row], np.uint64(0))
@@ -229,16 +230,18 @@ def phrase_counts(texts: DataFrame, words: DataFrame, least: int = LEAST) -> Dat
     """Phrases of two and three words (``a``, ``b``, ``c``: codes, 0 for none) with at least ``least`` occurrences.
 
     Rare words cannot be part of one; a sketch of fixed size tells most of them, and
-    takes no frequent word for one. Where both leading words are very frequent,
-    suffixes are dealt by all three words, and the shares of a pair's count added up.
+    takes no frequent word for one. Suffixes are dealt by their first word; where that is
+    very frequent by the second too, and where both are, by all three, and the shares of
+    such a pair's count are added up.
     """
     spark = texts.sparkSession
     total = words.agg(F.sum("n")).first()[0] or 0
     hot_from = min(_HOT_WORDS, max(least, total // _HOT_SHARE))
     frequent, hot = (spark.sparkContext.broadcast(_sketch(words.where(F.col("n") >= n))) for n in (least, hot_from))
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), total // SUFFIXES + 1)
-    return (texts.mapInArrow(_suffixes(frequent, hot), "route int, a long, b long, c long, n int, spread boolean")
-            .repartition(parts, "route").drop("route")
+    leading = F.xxhash64("a", F.when(F.col("hot") > 0, F.col("b")), F.when(F.col("hot") > 1, F.col("c")))
+    return (texts.mapInArrow(_suffixes(frequent, hot), "a long, b long, c long, n int, hot byte")
+            .repartition(parts, leading)
             .mapInArrow(_phrases(least), "a long, b long, c long, n long")
             .groupBy("a", "b", "c").agg(F.sum("n").alias("n")).where(F.col("n") >= least))
 
