@@ -32,6 +32,7 @@ SUFFIXES = 1 << 21  # a task sorts about so many
 _PLAIN = 1 << 12  # parts up to this size are sorted together
 _SKETCH_BITS = 24
 _HOT_SHARE = 1000
+_SHARES = 64
 _HOT_WORDS = 1 << 20
 _BLOCK = 1 << 23
 _BASE = np.uint64(0x9E3779B97F4A7C13)
@@ -291,7 +292,9 @@ def mine_phrases(docs: DataFrame, *, text_col: str = "text", lang_col: str = "la
                      F.least("early", "late").alias("score")))
     langs = frequent.select(F.col("code").alias("a"), "lang")
     totals = words.groupBy("lang").agg(F.sum("n").alias("total"))
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("n"), "phrase")
-    best = two.union(three).join(langs, "a").withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    order = [F.desc("score"), F.desc("n"), F.col("phrase")]
+    best = two.union(three).join(langs, "a")
+    for share in (["lang", F.pmod(F.xxhash64("phrase"), F.lit(_SHARES))], ["lang"]):  # the best of each share first
+        best = best.withColumn("rank", F.row_number().over(Window.partitionBy(*share).orderBy(*order))).where(F.col("rank") <= top)
     return best.join(totals, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase",
                                             F.col("n").alias("a"), "l", "r", F.col("total").alias("n"), "score")
