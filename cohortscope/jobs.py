@@ -17,7 +17,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from .functions.dates import closed_quarter_days
-from .plans import batch, dashboard, refresh, report, workbook
+from .plans import batch, dashboard, data_quality, planning, refresh, report, workbook, workbook_history
 from .schema import DEFAULT_END, DEFAULT_START
 from .session import stable_token, work_path
 from .sources import runs as run_source
@@ -250,6 +250,34 @@ def quarterly_office_history(spark: SparkSession, data_dir: str,
         report.clean_sites(_sites(spark, data_dir), first_quarter), first_quarter, last_quarter)
 
 
+# --- planning and data quality -----------------------------------------------
+
+def cohorts_running(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cohorts and coaches that each office has at work at once."""
+    return planning.cohorts_running(dashboard.dashboard_sites(_sites(spark, data_dir)))
+
+
+def recognition_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sites recognized per office and quarter, and how long it took them."""
+    return planning.recognition_progress(dashboard.dashboard_sites(_sites(spark, data_dir)))
+
+
+def site_map_tiles(spark: SparkSession, data_dir: str, start=DEFAULT_START, site_type: str = "all",
+                   offices: Iterable[str] | None = None) -> DataFrame:
+    """The dashboard map with one marker per office and tile, at every zoom level."""
+    return planning.site_map_tiles(site_map_dashboard(spark, data_dir, start, site_type, offices))
+
+
+def unreadable_site_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Filled cells that the reports cannot read and leave out."""
+    return data_quality.unreadable_site_cells(_sites(spark, data_dir))
+
+
+def name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Office, cohort and coach names that are probably one name typed in two ways."""
+    return data_quality.name_variants(data_quality.named_sites(_sites(spark, data_dir)))
+
+
 # --- workbooks ---------------------------------------------------------------
 
 def workbook_office_summary(spark: SparkSession, data_dir: str,
@@ -275,6 +303,16 @@ def workbook_completed_cohorts(spark: SparkSession, data_dir: str, start=DEFAULT
     return workbook.completed_cohorts(ingest_workbook_cells(_cells(spark, data_dir)), start)
 
 
+def workbook_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cells that the latest refresh of each workbook added, removed or changed."""
+    return workbook_history.workbook_changes(_cells(spark, data_dir))
+
+
+def report_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Office figures of each report run as known when it was requested, and as known now."""
+    return workbook_history.report_restatements(_cells(spark, data_dir), _runs(spark, data_dir))
+
+
 # --- whole runs --------------------------------------------------------------
 
 def static_report_refresh(spark: SparkSession, data_dir: str, start=DEFAULT_START,

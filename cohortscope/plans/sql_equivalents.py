@@ -11,7 +11,7 @@ fragments and shared by every statement.
 
 from __future__ import annotations
 
-from ..schema import MISSING_TOKENS
+from ..schema import DATE_COLUMNS, MISSING_TOKENS, NUMBER_TEXT_COLUMNS
 
 START = "TIMESTAMP '2024-01-01'"
 
@@ -392,6 +392,100 @@ WORKBOOK_TIMELINE_REPORT = TIMELINE_REPORT.replace(f"WITH s AS ({PREPARE_SITES})
 WORKBOOK_SITE_MAP = SITE_MAP_REPORT.replace(f"WITH s AS ({PREPARE_SITES})",
                                             f"WITH s AS ({_WORKBOOK_PREPARED})")
 
+# --- refreshed workbooks -----------------------------------------------------------
+
+WORKBOOK_CHANGES = """WITH f AS (SELECT DISTINCT file_name, fetch_id, fetched_at FROM sheet_cells),
+nth AS (SELECT file_name, fetch_id,
+          row_number() OVER (PARTITION BY file_name ORDER BY fetched_at DESC, fetch_id DESC) AS nth FROM f),
+hdr AS (SELECT fetch_id, text_value AS header, min(col) AS col FROM sheet_cells
+        WHERE sheet_row = 1 AND cell_type = 's' AND text_value IS NOT NULL GROUP BY ALL),
+c AS (SELECT n.nth, n.file_name, CAST(c.sheet_row AS INTEGER) AS sheet_row, h.header, c.cell_type,
+        c.text_value, c.number_value, CAST(c.date_value AS TIMESTAMP) AS date_value
+      FROM sheet_cells c JOIN nth n USING (fetch_id) JOIN hdr h USING (fetch_id, col) WHERE c.sheet_row > 1),
+b AS (SELECT * FROM c WHERE nth = 2),
+a AS (SELECT * FROM c WHERE nth = 1 AND file_name IN (SELECT file_name FROM nth WHERE nth = 2))
+SELECT coalesce(a.file_name, b.file_name) AS file_name, coalesce(a.sheet_row, b.sheet_row) AS sheet_row,
+  coalesce(a.header, b.header) AS header,
+  CASE WHEN b.file_name IS NULL THEN 'added' WHEN a.file_name IS NULL THEN 'removed' ELSE 'changed' END AS change,
+  b.cell_type AS before_type, b.text_value AS before_text, b.number_value AS before_number, b.date_value AS before_date,
+  a.cell_type AS after_type, a.text_value AS after_text, a.number_value AS after_number, a.date_value AS after_date
+FROM b FULL JOIN a ON a.file_name = b.file_name AND a.sheet_row = b.sheet_row AND a.header = b.header
+WHERE a.cell_type IS DISTINCT FROM b.cell_type OR a.text_value IS DISTINCT FROM b.text_value
+  OR a.number_value IS DISTINCT FROM b.number_value OR a.date_value IS DISTINCT FROM b.date_value"""
+
+_EVERY_FETCH = (WORKBOOK_INGEST
+                .replace("QUALIFY row_number() OVER (PARTITION BY file_name ORDER BY fetched_at DESC, fetch_id DESC) = 1", "")
+                .replace("SELECT latest.file_name", "SELECT latest.fetch_id, latest.file_name")
+                .replace("GROUP BY latest.file_name", "GROUP BY latest.fetch_id, latest.file_name"))
+
+
+def _summary_of_runs(fetched: str) -> str:
+    """Static-report office summary of each run, over each workbook's latest fetch that meets a condition."""
+    return f"""WITH seen AS (SELECT runs.run_id, runs.period_start, f.fetch_id FROM runs
+  JOIN (SELECT DISTINCT file_name, fetch_id, fetched_at FROM sheet_cells) f ON {fetched}
+  QUALIFY row_number() OVER (PARTITION BY runs.run_id, f.file_name ORDER BY f.fetched_at DESC, f.fetch_id DESC) = 1),
+per AS (SELECT seen.run_id, office, {_measures()} FROM seen JOIN sites USING (fetch_id)
+        WHERE sites.planned_end >= seen.period_start AND office IS NOT NULL GROUP BY ALL),
+kept AS (SELECT *, FALSE AS is_total FROM per WHERE i + t + d > 0),
+tot AS (SELECT runs.run_id, 'Total' AS office, CAST(coalesce(sum(i), 0) AS BIGINT) AS i,
+          CAST(coalesce(sum(t), 0) AS BIGINT) AS t, CAST(coalesce(sum(d), 0) AS BIGINT) AS d,
+          coalesce(sum(p), 0) AS p, CAST(coalesce(sum(r), 0) AS BIGINT) AS r, TRUE AS is_total
+        FROM runs LEFT JOIN kept ON kept.run_id = runs.run_id GROUP BY runs.run_id),
+u AS (SELECT * FROM kept UNION ALL SELECT * FROM tot)
+{_summary_select('u', _report_rate, 'CAST(trunc({}) AS BIGINT)', 'run_id')}"""
+
+
+_FIGURES = ("implementation_sites", "training_sites", "dropout_sites", "total_participants", "recognized_sites",
+            "recognized_pct")
+
+REPORT_RESTATEMENTS = f"""WITH sites AS MATERIALIZED ({_EVERY_FETCH}),
+runs AS MATERIALIZED (SELECT v.run_id, v.period_start, r.requested_at FROM ({_VALID_RUNS}) v JOIN report_runs r USING (run_id)),
+a AS ({_summary_of_runs('f.fetched_at <= runs.requested_at')}),
+b AS ({_summary_of_runs('TRUE')})
+SELECT coalesce(a.run_id, b.run_id) AS run_id, coalesce(a.office, b.office) AS office,
+  coalesce(a.is_total, b.is_total) AS is_total,
+  {", ".join(f"a.{c} AS {c}_then, b.{c} AS {c}_now" for c in _FIGURES)},
+  {" OR ".join(f"a.{c} IS DISTINCT FROM b.{c}" for c in _FIGURES)} AS changed
+FROM a FULL JOIN b ON a.run_id = b.run_id AND a.office = b.office AND a.is_total = b.is_total"""
+
+# --- planning and data quality ---------------------------------------------------------
+
+UNREADABLE_SITE_CELLS = " UNION ALL ".join(
+    f"""SELECT DISTINCT row_id, source_file, CAST(sheet_row AS INTEGER) AS sheet_row, '{c}' AS column_name, {c} AS raw_text
+FROM site_rows WHERE NOT {_missing(c)} AND ({readable}) IS NULL"""
+    for c, readable in {**{c: _sheet_date(c) for c in DATE_COLUMNS}, **{c: _number(c) for c in NUMBER_TEXT_COLUMNS},
+                        "implementation": "CASE WHEN implementation IN ('Yes', 'No', 'Dropout') THEN 1 END"}.items())
+
+COHORTS_RUNNING = f"""WITH spans AS (SELECT office, cohort_name, coach, min(start_date) AS s, max(planned_end) AS e
+  FROM ({DASHBOARD_SITES}) GROUP BY ALL HAVING min(start_date) <= max(planned_end)),
+offices AS (SELECT office, min(s) AS s, max(e) AS e FROM spans GROUP BY office),
+days AS (SELECT office, CAST(unnest(generate_series(s, e, INTERVAL 1 DAY)) AS TIMESTAMP) AS day FROM offices),
+n AS (SELECT d.office, d.day, count(x.s) AS cohorts, count(DISTINCT x.coach) AS coaches
+      FROM days d LEFT JOIN spans x ON x.office IS NOT DISTINCT FROM d.office AND d.day BETWEEN x.s AND x.e GROUP BY ALL),
+g AS (SELECT *, day - INTERVAL 1 DAY * row_number() OVER (PARTITION BY office, cohorts, coaches ORDER BY day) AS stretch FROM n)
+SELECT office, min(day) AS from_day, max(day) AS to_day, cohorts AS running_cohorts, coaches AS running_coaches
+FROM g GROUP BY office, cohorts, coaches, stretch"""
+
+RECOGNITION_PROGRESS = f"""WITH s AS (SELECT *, CAST(date_trunc('quarter', recognition_date) AS TIMESTAMP) AS q
+  FROM ({DASHBOARD_SITES}) WHERE office IS NOT NULL AND recognition_date IS NOT NULL),
+quarters AS (SELECT office, CAST(unnest(generate_series(min(q), (SELECT max(q) FROM s), INTERVAL 3 MONTH)) AS TIMESTAMP) AS q
+             FROM s GROUP BY office)
+SELECT quarters.office, quarters.q AS quarter_start, count(s.row_id) AS recognized_sites,
+  CAST(sum(count(s.row_id)) OVER (PARTITION BY quarters.office ORDER BY quarters.q) AS BIGINT) AS running_total,
+  median(date_diff('day', s.start_date, s.recognition_date)) AS median_days
+FROM quarters LEFT JOIN s ON s.office = quarters.office AND s.q = quarters.q GROUP BY quarters.office, quarters.q"""
+
+SITE_MAP_TILES = f"""WITH m AS (SELECT *, least(greatest(latitude, -85.0511287798), 85.0511287798) AS lat,
+    least(greatest(longitude, -180), 180) AS lon FROM ({SITE_MAP_DASHBOARD})),
+z AS (SELECT CAST(unnest(range(20)) AS INTEGER) AS zoom),
+t AS (SELECT *, pow(2, zoom) AS n FROM m, z),
+p AS (SELECT *, floor(n * (lon + 180) / 360) AS x,
+        floor(n * (1 - ln(tan(radians(lat)) + 1 / cos(radians(lat))) / pi()) / 2) AS y FROM t)
+SELECT zoom, CAST(least(greatest(x, 0), n - 1) AS INTEGER) AS tile_x, CAST(least(greatest(y, 0), n - 1) AS INTEGER) AS tile_y,
+  office, CAST(sum(site_count) AS BIGINT) AS site_count, sum(lat * site_count) / sum(site_count) AS latitude,
+  sum(lon * site_count) / sum(site_count) AS longitude, color
+FROM p GROUP BY zoom, tile_x, tile_y, office, color"""
+
 # Job name -> statement, for the jobs whose result a flat SQL statement states.
 BY_JOB = {
     "load_sites": LOAD_SITES,
@@ -426,4 +520,9 @@ BY_JOB = {
     "workbook_office_summary": WORKBOOK_OFFICE_SUMMARY,
     "workbook_site_map": WORKBOOK_SITE_MAP,
     "workbook_timeline_report": WORKBOOK_TIMELINE_REPORT,
+    "workbook_changes": WORKBOOK_CHANGES,
+    "report_restatements": REPORT_RESTATEMENTS,
+    "unreadable_site_cells": UNREADABLE_SITE_CELLS,
+    "cohorts_running": COHORTS_RUNNING,
+    "recognition_progress": RECOGNITION_PROGRESS,
 }

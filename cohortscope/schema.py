@@ -79,6 +79,7 @@ EXPORT_PLACE_KEYS = ("office", "city", "state", "latitude", "longitude")
 TRACK_IMPLEMENTATION = "Yes"
 TRACK_TRAINING = "No"
 TRACK_DROPOUT = "Dropout"
+TRACKS = (TRACK_IMPLEMENTATION, TRACK_TRAINING, TRACK_DROPOUT)
 
 # Site-type selector of the dashboard -> the implementation value it keeps.
 SITE_TYPES = {"all": None, "yes": TRACK_IMPLEMENTATION, "no": TRACK_TRAINING}

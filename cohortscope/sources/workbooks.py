@@ -63,9 +63,14 @@ def _typed_cell(cell: Column, kind: str) -> Column:
 
 def ingest_workbook_cells(cells: DataFrame) -> DataFrame:
     """One typed site row per (file, sheet row) of each workbook's latest fetch."""
+    latest = cells.join(latest_fetches(cells).select("fetch_id"), "fetch_id", "left_semi")
+    return fetched_sites(latest).select(*WORKBOOK_SITE_COLUMNS)
+
+
+def fetched_sites(cells: DataFrame) -> DataFrame:
+    """One typed site row per fetch and sheet row, with its ``fetch_id``."""
     cell = F.struct("col", "cell_type", "text_value", "number_value", "date_value")
-    rows = (cells.join(latest_fetches(cells).select("fetch_id"), "fetch_id", "left_semi")
-            .groupBy("fetch_id", "file_name", "sheet_row")
+    rows = (cells.groupBy("fetch_id", "file_name", "sheet_row")
             .agg(F.array_sort(F.collect_list(cell)).alias("cells")))
     heads = F.filter("cells", lambda c: (c["cell_type"] == "s") & c["text_value"].isin(*SITE_HEADERS))
     names = F.map_from_entries(F.transform(heads, lambda c: F.struct(
@@ -76,7 +81,7 @@ def ingest_workbook_cells(cells: DataFrame) -> DataFrame:
     def first_filled(name: str) -> Column:
         return F.get(F.filter("cells", lambda c: F.try_element_at("names", c["col"]) == name), 0).alias(name)
 
-    named = body.select("file_name", F.col("sheet_row").cast("int").alias("sheet_row"),
+    named = body.select("fetch_id", "file_name", F.col("sheet_row").cast("int").alias("sheet_row"),
                         *[first_filled(name) for name in SITE_HEADERS.values()])
     entry = F.col("recognition_date")
     columns = {"has_recognition_entry": entry.isNotNull() & ~F.coalesce(
@@ -84,4 +89,4 @@ def ingest_workbook_cells(cells: DataFrame) -> DataFrame:
     for name in SITE_HEADERS.values():
         kind = "date" if name in DATE_COLUMNS else "number" if name in NUMBER_COLUMNS else "text"
         columns[name] = _typed_cell(F.col(name), kind)
-    return named.withColumns(columns).select(*WORKBOOK_SITE_COLUMNS)
+    return named.withColumns(columns).select("fetch_id", *WORKBOOK_SITE_COLUMNS)
