@@ -25,7 +25,7 @@ from .sources.runs import REPORT_RUNS, read_report_runs
 from .sources.sites import SITE_ROWS, load_sites as load_site_table, read_site_rows, table_path
 from .sources.styles import OFFICE_STYLES, read_office_styles
 from .sources.workbooks import SHEET_CELLS, ingest_workbook_cells, read_sheet_cells
-from .streaming import site_stream
+from .streaming import site_stream, workbook_stream
 
 log = logging.getLogger("cohortscope.jobs")
 
@@ -361,3 +361,9 @@ def completed_cohorts_stream(spark: SparkSession, data_dir: str, start=DEFAULT_S
     """Dashboard finished-cohort table kept current as site rows land."""
     return site_stream.completed_cohorts_stream(
         spark, table_path(data_dir, SITE_ROWS), start=start, site_type=site_type)
+
+
+def workbook_refresh_stream(spark: SparkSession, data_dir: str, start=DEFAULT_START) -> DataFrame:
+    """Static-report office summary kept current as workbook refreshes land; the other tables are written."""
+    return workbook_stream.workbook_refresh_stream(
+        spark, table_path(data_dir, SHEET_CELLS), _styles(spark, data_dir), start=start)

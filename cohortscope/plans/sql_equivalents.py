@@ -520,6 +520,7 @@ BY_JOB = {
     "workbook_office_summary": WORKBOOK_OFFICE_SUMMARY,
     "workbook_site_map": WORKBOOK_SITE_MAP,
     "workbook_timeline_report": WORKBOOK_TIMELINE_REPORT,
+    "workbook_refresh_stream": WORKBOOK_OFFICE_SUMMARY,
     "workbook_changes": WORKBOOK_CHANGES,
     "report_restatements": REPORT_RESTATEMENTS,
     "unreadable_site_cells": UNREADABLE_SITE_CELLS,

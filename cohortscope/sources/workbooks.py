@@ -20,6 +20,8 @@ from ..functions.text import is_missing, missing_to_null
 from ..schema import DATE_COLUMNS, SITE_HEADERS
 
 SHEET_CELLS = "sheet_cells"
+SHEET_CELLS_SCHEMA = ("fetch_id long, file_name string, fetched_at timestamp_ntz, sheet_row int, col int, cell_type string, "
+                      "text_value string, number_value double, date_value timestamp_ntz")
 NUMBER_COLUMNS = ("participants", "latitude", "longitude")
 
 WORKBOOK_SITE_COLUMNS = (

@@ -52,7 +52,7 @@ def _is_directory(spark: SparkSession, path: str) -> bool:
     return fs.getFileStatus(hpath).isDirectory()
 
 
-def _landed_state(spark: SparkSession, path: str) -> tuple[str, ...]:
+def landed_state(spark: SparkSession, path: str) -> tuple[str, ...]:
     """What tells one delivery of a single landed file from another that replaces it.
 
     Files in a landing folder never change once they have landed, so a folder is
@@ -63,20 +63,21 @@ def _landed_state(spark: SparkSession, path: str) -> tuple[str, ...]:
     return (path,) if status.isDirectory() else (path, str(status.getModificationTime()), str(status.getLen()))
 
 
-def landed_schema(spark: SparkSession, path: str, recursive: bool):
-    """Schema of the landed files; the declared site-row schema before any file lands."""
+def landed_schema(spark: SparkSession, path: str, recursive: bool,
+                  declared: T.StructType = LANDED_SITE_ROWS_SCHEMA) -> T.StructType:
+    """Schema of the landed files; the ``declared`` one before any file lands."""
     try:
         return (spark.read.option("recursiveFileLookup", str(recursive).lower())
                 .parquet(path).schema)
     except Exception as exc:
         if "UNABLE_TO_INFER_SCHEMA" not in str(exc) and "PATH_NOT_FOUND" not in str(exc):
             raise
-        return LANDED_SITE_ROWS_SCHEMA
+        return declared
 
 
-def read_site_stream(spark: SparkSession, path: str,
-                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """Landed site rows as a stream.
+def read_site_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
+                     declared: T.StructType = LANDED_SITE_ROWS_SCHEMA) -> DataFrame:
+    """Landed rows as a stream, site rows unless another schema is ``declared``.
 
     ``path`` is a landing folder (deliveries may sit in sub-folders) or one file.
     """
@@ -84,10 +85,10 @@ def read_site_stream(spark: SparkSession, path: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if _is_directory(spark, path):
-        schema = landed_schema(spark, path, recursive=True)
+        schema = landed_schema(spark, path, True, declared)
         return reader.schema(schema).option("recursiveFileLookup", "true").parquet(path)
     folder, _, name = path.rstrip("/").rpartition("/")
-    schema = landed_schema(spark, path, recursive=False)
+    schema = landed_schema(spark, path, False, declared)
     return reader.schema(schema).option("pathGlobFilter", name).parquet(folder or ".")
 
 
@@ -101,7 +102,7 @@ STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 SNAPSHOT_EVERY = 50
 
 
-def _child_ids(spark: SparkSession, folder: str, prefix: str,
+def child_ids(spark: SparkSession, folder: str, prefix: str,
                committed: bool = False) -> list[int]:
     """Ids ``N`` of the ``<prefix>=N`` sub-folders (with ``_SUCCESS`` when ``committed``)."""
     jvm = spark.sparkContext._jvm
@@ -135,7 +136,7 @@ class SiteStream:
         self.build = build
         self.max_files_per_trigger = max_files_per_trigger
         root = base_dir or work_path(spark, "streams", name,
-                                     stable_token(STATE_VERSION, *_landed_state(spark, source), *params))
+                                     stable_token(STATE_VERSION, *landed_state(spark, source), *params))
         self.checkpoint = f"{root}/checkpoint"
         self.sink = f"{root}/sink"
 
@@ -168,7 +169,7 @@ class SiteStream:
         if query.exception() is not None:
             raise query.exception()
         snap = self._latest_snapshot()
-        pending = [i for i in _child_ids(self.spark, self.sink, "batch", committed=True)
+        pending = [i for i in child_ids(self.spark, self.sink, "batch", committed=True)
                    if snap is None or i > snap]
         if len(pending) >= SNAPSHOT_EVERY:
             self.snapshot()
@@ -178,7 +179,7 @@ class SiteStream:
         return self.sink.rsplit("/", 1)[0] + "/snapshot"
 
     def _latest_snapshot(self) -> int | None:
-        ids = _child_ids(self.spark, self.snapshots, "upto", committed=True)
+        ids = child_ids(self.spark, self.snapshots, "upto", committed=True)
         return ids[-1] if ids else None
 
     def _with_batch(self) -> T.StructType:
@@ -191,7 +192,7 @@ class SiteStream:
             parts.append(self.spark.read.schema(self.schema)
                          .parquet(f"{self.snapshots}/upto={snap}")
                          .withColumn("batch", F.lit(snap).cast("long")))
-        ids = [i for i in _child_ids(self.spark, self.sink, "batch", committed=True)
+        ids = [i for i in child_ids(self.spark, self.sink, "batch", committed=True)
                if snap is None or i > snap]
         if ids:
             parts.append(self.spark.read.schema(self._with_batch()).option("basePath", self.sink)
@@ -216,8 +217,8 @@ class SiteStream:
         Only batches whose folder is committed count, so a snapshot taken while
         the stream runs never skips a batch still being written.
         """
-        committed = _child_ids(self.spark, self.sink, "batch", committed=True)
-        started = _child_ids(self.spark, self.sink, "batch")
+        committed = child_ids(self.spark, self.sink, "batch", committed=True)
+        started = child_ids(self.spark, self.sink, "batch")
         upto = None
         for i in started:
             if i not in committed:
