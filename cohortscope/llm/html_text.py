@@ -7,23 +7,29 @@ has few stop words stays open. The second pass gives open blocks the label of th
 nearest decided neighbour. The ends of an article element count as text there, and
 the ends of the page as boilerplate.
 
-Where most of a page's long text has few known stop words, its language is not among the
-listed ones, and blocks with enough length and few links are text.
+A long block with next to no known stop word is in a language that is not among the listed
+ones, and is text if it has few links.
+
+Only links that lead somewhere count as such. Within an article, headings, items and
+paragraphs may be links; there it takes a row of them to make a list of links.
 
 Forms, headers and elements named like a sidebar or widget often wrap a whole page.
 They are boilerplate unless they hold an article or main element. On a page without
 such elements, and within them where they have no other long text, those with most of the
 page's long text aren't boilerplate either; on a page without such elements none is if
 no long text were left. Comments, consent notices and links to related
-pages stay boilerplate, as their parts are often article elements themselves.
+pages stay boilerplate, as their parts are often article elements themselves, unless they
+hold the page's only article and there is no long text besides.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
+from itertools import groupby, zip_longest
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -32,6 +38,8 @@ from pyspark.sql import functions as F
 SHORT_CHARS = 70
 LINK_SHARE = 0.5
 STOP_SHARE = 0.15
+NO_STOP_SHARE = 0.05
+LINKS_IN_A_LIST = 3
 
 # Frequent function words of English, French, German, Spanish, Italian, Portuguese, Dutch, Polish and Russian.
 STOP_WORDS = frozenset("""
@@ -80,14 +88,20 @@ _TOKEN = re.compile(r"""
   | <(?P<end2>/?)(?P<tag2>[a-z][^\s/>]*)(?P<rest2>[^>]*)(?:>|\Z)
   | (?P<text>[^<]+|<)
 """, re.VERBOSE | re.DOTALL | re.IGNORECASE)
+_ANCHOR = re.compile(r"<(/?)a(?=[\s/>])", re.IGNORECASE)
+_HREF = re.compile(r"(?:^|[\s\"'/])href\s*=", re.IGNORECASE)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
 _DENSE = re.compile(r"[\u3040-\u30ff\u3400-\u9fff\uac00-\ud7af]")  # one such letter says as much as three others
 _WORD = re.compile(r"[^\W\d_]+")
 
 
+# Whether an element is boilerplate: no, because of what its article stands in, or by itself.
+NOT_ASIDE, AROUND, ASIDE_ITSELF = range(3)
+
+
 @dataclass
 class Block:
-    aside: bool
+    aside: int
     main: int  # which article or main element it is in; 0 for none
     wrapper: int = 0  # the innermost one it is in; 0 for none
     parts: list[str] = field(default_factory=list)
@@ -135,18 +149,28 @@ def _mark_wrapped(found: list[Block], wrappers: list[Wrapper]) -> None:
             break
     if left or articles or not long:
         for block in found:
-            block.aside = block.aside or closed[block.wrapper]
+            block.aside = block.aside or (ASIDE_ITSELF if closed[block.wrapper] else NOT_ASIDE)
+
+
+def _never_closed(html: str) -> set[int]:
+    """Where anchors begin that have no end before the next one begins."""
+    anchors = list(_ANCHOR.finditer(html))
+    return {a.start() for a, following in zip_longest(anchors, anchors[1:]) if not a[1] and not (following and following[1])}
 
 
 def blocks(html: str) -> list[Block]:
     """The blocks of a page that hold text, in its order."""
+    loose = _never_closed(html)
     found: list[Block] = []
     wrappers = [Wrapper(0)]  # the first is the page
-    open_tags: list[tuple[str, bool, bool, int, int]] = [("", False, False, 0, 0)]  # name, unseen, aside, main, wrapper
-    block, mains, links, breaks = Block(False, 0), 0, 0, 0
+    open_tags: list[tuple[str, bool, int, int, int]] = [("", False, NOT_ASIDE, 0, 0)]  # name, unseen, aside, main, wrapper
+    still_open = Counter()  # how many tags of each name
+    block, mains, breaks = Block(NOT_ASIDE, 0), 0, 0
+    link, ends_with_block = False, False
 
     def finish() -> None:
-        nonlocal block
+        nonlocal block, link
+        link = link and not ends_with_block
         block.text = " ".join(unescape("".join(block.parts)).split())
         if block.text:
             found.append(block)
@@ -157,7 +181,7 @@ def blocks(html: str) -> list[Block]:
         if (text := token["text"]) is not None:
             if not open_tags[-1][1]:
                 block.parts.append(text)
-                block.linked += len(text) if links else 0
+                block.linked += len(text) if link else 0
                 breaks = breaks if text.isspace() else 0
             continue
         tag = (token["tag"] or token["tag2"] or "").lower()
@@ -171,16 +195,19 @@ def blocks(html: str) -> list[Block]:
                 finish()
             continue
         if tag == "a":
-            links = 0 if ends else 1
+            link = not ends and bool(_HREF.search(token["rest"] or token["rest2"] or ""))
+            ends_with_block = token.start() in loose
         if tag in INLINE:
             names = _names(token["rest"] or "") if not ends and tag != "a" and token["rest"] else ()
             if not names or ASIDE_NAMES.isdisjoint(names) and WRAPPER_NAMES.isdisjoint(names):
                 continue
         breaks = 0
         if ends:
-            at = next((i for i in range(len(open_tags) - 1, 0, -1) if open_tags[i][0] == tag), None)
-            if at:
-                del open_tags[at:]
+            while still_open[tag]:
+                closed = open_tags.pop()[0]
+                still_open[closed] -= 1
+                if closed == tag:
+                    break
         elif tag not in VOID and tag != "p":
             _, unseen, aside, main, wrapper = open_tags[-1]
             names = _names(token["rest"] or token["rest2"] or "")
@@ -188,46 +215,65 @@ def blocks(html: str) -> list[Block]:
             if tag in MAIN:
                 mains += 1
                 main = mains
-                aside = aside and tag != "main"
+                aside = AROUND if aside and tag != "main" else NOT_ASIDE
                 kind, outer = tag, wrapper
                 wrappers[0].main = wrappers[0].main or tag == "main"
                 while outer and not aside and not getattr(wrappers[outer], kind):
                     setattr(wrappers[outer], kind, True)
                     outer = wrappers[outer].outer
             elif tag != "body":
-                aside = aside or tag in ASIDE or not names.isdisjoint(ASIDE_NAMES)
+                if tag in ASIDE or not names.isdisjoint(ASIDE_NAMES):
+                    aside = ASIDE_ITSELF
                 if tag == "form" or not names.isdisjoint(WRAPPER_NAMES) or header and not main:
                     wrappers.append(Wrapper(wrapper, main > 0))
                     wrapper = len(wrappers) - 1
             open_tags.append((tag, unseen or tag in UNSEEN, aside, main, wrapper))
+            still_open[tag] += 1
         if tag == "body":  # a head that was never closed ends here
-            open_tags[:] = [("", False, False, 0, 0)]
+            open_tags[:] = [("", False, NOT_ASIDE, 0, 0)]
+            still_open.clear()
         finish()
     finish()
+    if mains == 1 and not any(_is_long(b) for b in found if not b.aside):
+        for b in found:
+            b.aside = NOT_ASIDE if b.aside == AROUND else b.aside
     _mark_wrapped(found, wrappers)
     return found
 
 
-def first_label(block: Block) -> bool | None:
-    """True for text, False for boilerplate, None where the block alone doesn't tell."""
-    if block.aside or block.linked > LINK_SHARE * len(block.text):
+def _is_linked(block: Block) -> bool:
+    return block.linked > LINK_SHARE * len(block.text)
+
+
+def _listed_links(page: list[Block]) -> set[int]:
+    """The blocks that stand in a row of links within one article."""
+    found: set[int] = set()
+    for _, row in groupby(range(len(page)), lambda i: (page[i].main, _is_linked(page[i]))):
+        places = list(row)
+        if _is_linked(page[places[0]]) and len(places) >= LINKS_IN_A_LIST:
+            found.update(places)
+    return found
+
+
+def first_label(block: Block, listed: bool) -> bool | None:
+    """True for text, False for boilerplate, None where the block alone doesn't tell.
+
+    ``listed`` says whether it stands in a row of links.
+    """
+    if block.aside or _is_linked(block) and (listed or not block.main):
         return False
     if not _is_long(block):
         return None
     words = _WORD.findall(block.text.lower())
-    if sum(w in STOP_WORDS for w in words) >= STOP_SHARE * max(1, len(words)):
-        return True
-    return None
+    known = sum(w in STOP_WORDS for w in words) / max(1, len(words))
+    return True if known >= STOP_SHARE or known < NO_STOP_SHARE else None
 
 
 def main_text(html: str) -> str:
     """The blocks that are text, joined by blank lines."""
     page = blocks(html)
-    first = [first_label(b) for b in page]
-    unknown = [i for i, b in enumerate(page) if first[i] is None and _is_long(b)]
-    if sum(len(page[i].text) for i in unknown) > sum(len(b.text) for b, label in zip(page, first, strict=True) if label):
-        for i in unknown:
-            first[i] = True
+    listed = _listed_links(page)
+    first = [first_label(b, i in listed) for i, b in enumerate(page)]
 
     def seen(order: range) -> list[tuple[int, bool]]:
         """For each block the distance to the last decided one before it in this order, and its label."""

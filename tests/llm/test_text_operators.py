@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import time
 
 import numpy as np
 import pytest
@@ -225,3 +226,32 @@ def test_operators_run_over_the_small_tables(spark, small_dir):
     n = docs.count()
     assert dedup_lines(docs).count() == n
     assert similar_documents(docs).where(F.col("component_id") < F.col("doc_id")).count() > 0
+
+
+def test_links_and_anchors_within_an_article():
+    """Made-up articles whose headings, items or paragraphs are links or hold anchors."""
+    rest = f"<p>{LONG}</p>"
+    for start, text in [
+            ("<h2><a href='#s'>Title</a></h2>", "Title"), ("<h2><a id='s1'>Title</a></h2>", "Title"),
+            ("<ul><li><a href='/x'>One thing</a></li><li>Another thing</li></ul>", "One thing\n\nAnother thing"),
+            ("<p><a href='/x'>A paragraph that is one link</a></p>", "A paragraph that is one link"),
+            ("<a name='top'><p>Hello</p>", "Hello"), ("<a href='/never-closed'><p>Hello</p>", "Hello")]:
+        assert main_text(f"<body><article>{start}{rest}</article></body>") == f"{text}\n\n{LONG}", start
+    links = "".join(f"<li><a href='/{i}'>Other page {i}</a></li>" for i in range(4))
+    assert main_text(f"<body><article>{rest}<ul>{links}</ul>{rest}</article></body>") == f"{LONG}\n\n{LONG}"
+
+
+def test_the_only_article_counts_wherever_it_stands():
+    article = f"<article><h1>Title</h1><p>{LONG}</p><nav>Menu</nav></article>"
+    assert main_text(f"<body><div id='related'>{article}</div></body>") == f"Title\n\n{LONG}"
+    assert main_text(f"<body><div id='related'>{article}</div><article><p>{LONG}!</p></article></body>") == f"{LONG}!"
+
+
+def test_time_grows_with_the_page():
+    """Open and stray tags by the thousand, as broken templates leave them."""
+    def seconds(n):
+        start = time.process_time()
+        assert main_text("<div>" * n + f"<p>{LONG}</p>" + "</td>" * n) == LONG
+        return time.process_time() - start
+    seconds(1000)
+    assert seconds(64_000) < 12 * seconds(16_000)
