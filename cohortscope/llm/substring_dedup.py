@@ -19,16 +19,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .word_hashes import bounded, mixed, text_bytes
+from .word_hashes import bounded, mixed
 
 LENGTH = 50
 ANCHOR_BYTES = 16
-PIECE_BYTES = 1 << 20  # a run has fewer strings than COUNT_BITS can hold
-COUNT_BITS = 21
+PIECE_BYTES = 1 << 20
 BLOCK_BYTES = 1 << 21
+ROWS = 20_000
+_CODEC = pa.Codec("zstd", compression_level=3)
 
 
 def _words(data: np.ndarray, order: str) -> np.ndarray:
@@ -46,11 +48,16 @@ def anchored_runs(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray
     """The anchors of all strings of ``length`` bytes in ``data``.
 
     Neighbouring strings with one anchor form a run: its anchor's hash, the first
-    string's position and the number of strings.
+    string's position and the number of strings. Long texts are taken piece by piece.
     """
-    strings = len(data) - length + 1
-    if strings <= 0:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+    runs = [(np.zeros(0, np.int64),) * 3]
+    for piece in range(0, len(data) - length + 1, PIECE_BYTES):
+        anchor, first, count = _runs_of_piece(data[piece:piece + PIECE_BYTES + length - 1], length)
+        runs.append((anchor, first + piece, count))
+    return tuple(np.concatenate(column) for column in zip(*runs, strict=True))
+
+
+def _runs_of_piece(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     words = _words(data, "<u8")
     least = mixed(words[:-8] * np.uint64(0x9E3779B97F4A7C15) + words[8:])[:len(data) - ANCHOR_BYTES + 1]
     span, width = length - ANCHOR_BYTES + 1, 1
@@ -59,41 +66,52 @@ def anchored_runs(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray
         least = np.minimum(least[:-step], least[step:])
         width += step
     starts = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
-    return least[starts].view(np.int64), starts, np.diff(starts, append=strings)
+    return least[starts].view(np.int64), starts, np.diff(starts, append=len(data) - length + 1)
+
+
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts compressed for their way to other tasks."""
+    for batch in bounded(batches, "whole"):
+        texts = batch["whole"].cast(pa.binary()).fill_null(b"")
+        yield pa.record_batch([batch["id"], pc.binary_length(texts).cast(pa.int64()),
+                               pa.array([_CODEC.compress(t.as_buffer(), asbytes=True) for t in texts], pa.binary())],
+                              ["id", "n_bytes", "packed"])
+
+
+def _unpacked(batch: pa.RecordBatch) -> Iterator[pa.Buffer]:
+    """The bytes of each text in turn."""
+    for packed, size in zip(batch["packed"], batch["n_bytes"].to_pylist(), strict=True):
+        yield _CODEC.decompress(packed.as_buffer(), size) if size else pa.py_buffer(b"")
 
 
 def _anchors(length: int):
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """For each run its anchor, document and place: first byte and number of strings in one."""
-        for batch in bounded(batches, "whole"):
-            data, ends = text_bytes(batch["whole"])
-            rows: list[tuple[np.ndarray, ...]] = []
-            held = 0
-            for doc, start, end in zip(batch["id"].to_pylist(), ends[:-1].tolist(), ends[1:].tolist(), strict=True):
-                for piece in range(start, end - length + 1, PIECE_BYTES):
-                    anchor, first, count = anchored_runs(data[piece:min(end, piece + PIECE_BYTES + length - 1)], length)
-                    rows.append((anchor, np.full(len(anchor), doc), first + (piece - start) << COUNT_BITS | count))
-                    held += len(anchor)
-                if held > 200_000:
-                    yield pa.record_batch([np.concatenate(c) for c in zip(*rows, strict=True)],
-                                          ["anchor", "id", "place"])
-                    rows, held = [], 0
+        """The anchors of each document."""
+        for batch in batches:
+            held: list[tuple[np.ndarray, np.ndarray]] = []
+            rows = 0
+            for text, doc in zip(_unpacked(batch), batch["id"].to_pylist(), strict=True):
+                found = np.unique(anchored_runs(np.frombuffer(text, np.uint8), length)[0])
+                held.append((found, np.full(len(found), doc)))
+                rows += len(found)
+                if rows > ROWS:
+                    yield pa.record_batch([np.concatenate(c) for c in zip(*held, strict=True)], ["anchor", "id"])
+                    held, rows = [], 0
             if rows:
-                yield pa.record_batch([np.concatenate(c) for c in zip(*rows, strict=True)],
-                                      ["anchor", "id", "place"])
+                yield pa.record_batch([np.concatenate(c) for c in zip(*held, strict=True)], ["anchor", "id"])
     return anchors
 
 
 def _stretches(length: int):
     def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The bytes of each run."""
+        """The bytes of each run whose anchor is shared."""
         for batch in batches:
-            for text, doc, runs in zip(batch["whole"], batch["id"].to_pylist(), batch["runs"], strict=True):
-                data, (anchor, place) = memoryview(text.as_buffer()), runs.values.flatten()
-                first = place.to_numpy() >> COUNT_BITS
-                count = place.to_numpy() - (first << COUNT_BITS)
-                for at in range(0, len(first), 20_000):
-                    part = slice(at, at + 20_000)
+            for text, doc, shared in zip(_unpacked(batch), batch["id"].to_pylist(), batch["shared"], strict=True):
+                anchor, first, count = anchored_runs(np.frombuffer(text, np.uint8), length)
+                chosen = np.flatnonzero(np.isin(anchor, shared.values.to_numpy()))
+                data = memoryview(text)
+                for at in range(0, len(chosen), ROWS):
+                    part = chosen[at:at + ROWS]
                     cut = [bytes(data[a:b]) for a, b in zip(
                         first[part].tolist(), (first + count + length - 1)[part].tolist(), strict=True)]
                     yield pa.record_batch([anchor[part], np.full(len(cut), doc), first[part], pa.array(cut, pa.binary())],
@@ -205,11 +223,15 @@ def _repeats(length: int):
     return repeats
 
 
+_SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
+
+
 def _removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Merges each document's spans and takes their bytes out."""
-    for batch in bounded(batches, "whole"):
-        kept, spans, counts = [], [], []
-        for text, found in zip(batch["whole"].cast(pa.binary()).fill_null(b"").to_pylist(), batch["spans"].to_pylist(), strict=True):
+    for batch in batches:
+        held: list[tuple[int | None, int, list[dict[str, int]], bytes]] = []
+        volume = 0
+        for text, doc, found in zip(_unpacked(batch), batch["id"].to_pylist(), batch["spans"].to_pylist(), strict=True):
             merged: list[list[int]] = []
             for span in sorted((s["start"], s["end"]) for s in found or ()):
                 if merged and span[0] <= merged[-1][1]:
@@ -217,13 +239,21 @@ def _removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 else:
                     merged.append(list(span))
             ends = [0, *(e for _, e in merged)]
-            starts = [*(s for s, _ in merged), len(text)]
-            kept.append(b"".join(text[a:b] for a, b in zip(ends, starts, strict=True)))
-            spans.append([{"start": s, "end": e} for s, e in merged])
-            counts.append(len(text))
-        kind = batch.schema.field("spans").type
-        yield pa.record_batch([batch["id"], pa.array(counts, pa.int64()), pa.array(spans, kind), pa.array(kept, pa.binary())],
-                              ["id", "n_bytes", "spans", "kept"])
+            starts = [*(s for s, _ in merged), text.size]
+            data = memoryview(text)
+            held.append((doc, text.size, [{"start": s, "end": e} for s, e in merged],
+                         b"".join(data[a:b] for a, b in zip(ends, starts, strict=True))))
+            volume += text.size
+            if volume > PIECE_BYTES:
+                yield _documents(held)
+                held, volume = [], 0
+        yield _documents(held)
+
+
+def _documents(rows: list[tuple[int | None, int, list[dict[str, int]], bytes]]) -> pa.RecordBatch:
+    kinds = (pa.int64(), pa.int64(), _SPANS, pa.binary())
+    return pa.record_batch([pa.array([r[k] for r in rows], kind) for k, kind in enumerate(kinds)],
+                           ["id", "n_bytes", "spans", "kept"])
 
 
 def remove_repeats(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",
@@ -241,7 +271,8 @@ def remove_repeats(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("whole"))
     named = texts.where(F.col("id").isNotNull())
-    known = named.repartition("id")  # shuffled once and read by each join below
+    packed = "id long, n_bytes long, packed binary"
+    known = named.mapInArrow(_packed, packed).repartition("id")  # shuffled once and read by each join below
     # Of equal texts only the first is searched; the others go as a whole.
     same = [F.xxhash64("whole").alias("x"), F.xxhash64(F.lit(1), "whole").alias("y"), F.octet_length("whole").cast("long").alias("end")]
     long_enough = named.select("id", *same).where(F.col("end") >= length)
@@ -249,18 +280,19 @@ def remove_repeats(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "
     copies = (long_enough.join(first_of, ["x", "y", "end"]).where("id != first")
               .select("id", F.array(F.struct(F.lit(0).cast("long").alias("start"), "end")).alias("spans")).distinct())
     of_anchor = Window.partitionBy("anchor")
-    runs = (known.join(first_of.select(F.col("first").alias("id")).distinct(), "id")
-            .mapInArrow(_anchors(length), "anchor long, id long, place long")
-            .withColumn("low", F.min("id").over(of_anchor)).withColumn("high", F.max("id").over(of_anchor))
-            .where("low < high")
-            .groupBy("id").agg(F.collect_list(F.struct("anchor", "place")).alias("runs")))
-    spans = (known.join(runs, "id")
+    shared = (known.join(first_of.select(F.col("first").alias("id")).distinct(), "id")
+              .mapInArrow(_anchors(length), "anchor long, id long")
+              .withColumn("low", F.min("id").over(of_anchor)).withColumn("high", F.max("id").over(of_anchor))
+              .where("low < high")
+              .groupBy("id").agg(F.collect_list("anchor").alias("shared")))
+    spans = (known.join(shared, "id")
              .mapInArrow(_stretches(length), "anchor long, id long, first long, bytes binary")
              .repartition("anchor").sortWithinPartitions("anchor", "id")
              .mapInArrow(_repeats(length), "id long, start long, end long")
              .groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("spans")))
     marked = known.join(spans.union(copies), "id", "left")
-    nameless = texts.where(F.col("id").isNull()).withColumn("spans", F.lit(None).cast(marked.schema["spans"].dataType))
+    nameless = (texts.where(F.col("id").isNull()).mapInArrow(_packed, packed)
+                .withColumn("spans", F.lit(None).cast(marked.schema["spans"].dataType)))
     return marked.union(nameless).mapInArrow(
         _removed, "id long, n_bytes long, spans array<struct<start:long,end:long>>, kept binary"
     ).withColumnRenamed("id", id_col)
