@@ -272,7 +272,8 @@ def remove_repeats(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("whole"))
     named = texts.where(F.col("id").isNotNull())
     packed = "id long, n_bytes long, packed binary"
-    known = named.mapInArrow(_packed, packed).repartition("id")  # shuffled once and read by each join below
+    # Shuffled once and read by each join below; the filter keeps these reads alike for Spark.
+    known = named.mapInArrow(_packed, packed).where(F.col("id").isNotNull()).repartition("id")
     # Of equal texts only the first is searched; the others go as a whole.
     same = [F.xxhash64("whole").alias("x"), F.xxhash64(F.lit(1), "whole").alias("y"), F.octet_length("whole").cast("long").alias("end")]
     long_enough = named.select("id", *same).where(F.col("end") >= length)
