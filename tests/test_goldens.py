@@ -8,6 +8,7 @@ from conftest import d, rows_by
 from pyspark.sql import functions as F
 
 from cohortscope.plans import dashboard, report
+from cohortscope.sources.sites import load_sites
 
 START = "2024-01-01"
 
@@ -201,3 +202,26 @@ def test_missing_starts_come_last_within_an_office(spark):
                                    ("A", "early", "c", d("2024-01-01"), d("2024-04-01"))],
                                   "office string, cohort_name string, coach string, start_date date, planned_end date")
     assert [r.cohort_name for r in report.timeline(sites).collect()] == ["early", "late", "none"]
+
+
+def test_load_counts_rows_read_and_sites_kept(ten):
+    load = load_sites(ten.union(ten.where("row_id <= 3")))
+    assert len(load.sites.collect()) == 10
+    assert load.counts() == {"rows_read": 13, "sites_kept": 10}
+
+
+def test_offices_present_by_hand(spark, ten):
+    nameless = ten.where("row_id = 1").withColumns({"row_id": F.lit(11).cast("long"), "office": F.lit(None).cast("string")})
+    sites = dashboard.dashboard_sites(ten.union(nameless).union(ten.where("row_id = 6")))
+    assert {tuple(r) for r in dashboard.office_domain(sites).collect()} == {
+        ("BTO", 5), ("FEMP", 1), ("ITO", 2), ("SCEP", 1), ("XYZ", 1)}
+
+
+def test_report_tables_come_in_order_of_their_keys(ten, styles):
+    """Rows arrive backwards and spread over partitions, so that a lost order shows."""
+    sites = report.clean_sites(ten.orderBy(F.desc("row_id")).repartition(5), START)
+    places = [(r.office, r.city, r.latitude) for r in report.site_map(sites, styles).collect()]
+    assert places == [("BTO", "Austin", 30.25), ("BTO", "Unknown City", 41.5), ("FEMP", "Quito", 0.0),
+                      ("SCEP", "Reno", 39.5), ("XYZ", "Salem", 45.0)]
+    cohorts = [(r.office, r.cohort_name) for r in report.completed_cohorts(sites).collect()]
+    assert cohorts == [("BTO", "A"), ("FEMP", "C")]
