@@ -30,7 +30,7 @@ def select_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Takes out passages of lines that occur earlier, and documents that consist of such."""
-    cleaned = dedup_lines(docs).where("lines_removed = 0 or trim(text) != ''")
+    cleaned = dedup_lines(docs).where(F.expr("lines_removed = 0") | F.col("text").rlike(r"\S"))
     changed = F.when(F.col("lines_removed") > 0, F.length("text")).otherwise(F.col("n_chars")).cast("long")
     return cleaned.withColumn("n_chars", changed).select(docs.columns)
 
