@@ -7,7 +7,7 @@ star per component whose centre is its smallest id. The number of rounds grows
 with the logarithm of the component's width, not with its size. Beforehand each
 batch of links is thinned to one for every node, which shortens the way. Nothing is
 collected: a round is one aggregation and one join, whose skewed keys adaptive
-execution can split.
+execution splits.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .lineage import checkpointed
+from .skew import join_totals
 
 
 def _fingerprint(links: DataFrame) -> tuple[int, int]:
@@ -31,14 +32,14 @@ def _large_star(links: DataFrame) -> DataFrame:
     both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     least = both.groupBy("a").agg(F.min("b").alias("low")).select(
         "a", F.least("a", "low").alias("low"))
-    return (both.join(least, "a").where("b > a and b != low")
+    return (join_totals(both, least, ["a"]).where("b > a and b != low")
             .select(F.col("b").alias("a"), F.col("low").alias("b")))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     least = links.groupBy("a").agg(F.min("b").alias("low"))
-    moved = links.join(least, "a").where("b != low").select(F.col("b").alias("a"),
-                                                            F.col("low").alias("b"))
+    moved = join_totals(links, least, ["a"]).where("b != low").select(F.col("b").alias("a"),
+                                                                      F.col("low").alias("b"))
     return moved.union(least.select("a", F.col("low").alias("b"))).distinct()
 
 

@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .skew import join_totals
+
 WINDOW = 3
 
 
@@ -63,7 +65,7 @@ def dedup_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "tex
     repeated = (windows.groupBy("x", "y")
                 .agg(F.min(F.struct("id", "start")).alias("first"), F.count(F.lit(1)).alias("n"))
                 .where("n > 1").drop("n"))
-    later = (windows.join(repeated, ["x", "y"])
+    later = (join_totals(windows, repeated, ["x", "y"])
              .where(F.struct("id", "start") > F.col("first"))
              .groupBy("id", "version").agg(F.sort_array(F.collect_set("start")).alias("starts")))
     rows = docs.select(F.struct("*").alias("doc"), F.col(id_col).alias("id"),
