@@ -31,6 +31,7 @@ from .word_hashes import bounded
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LEAF_BYTES = 6
 CACHED_PIECES = 100_000
+CACHED_CHARS = 1 << 23  # beyond this the pieces kept are given up, so long ones cannot fill the memory
 ROWS_AT_ONCE = 200
 
 
@@ -49,6 +50,7 @@ class Encoder:
         self.split = regex.compile(PIECES).findall
         self.stable = lru_cache(CACHED_PIECES)(self._stable)
         self.piece = lru_cache(CACHED_PIECES)(self._piece)
+        self.kept = 0  # characters of the pieces encoded since
         self.leaf = lru_cache(CACHED_PIECES)(self.merged)
 
     def merged(self, data: bytes) -> list[int]:
@@ -113,13 +115,18 @@ class Encoder:
 
     def _piece(self, piece: str) -> bytes:
         """A piece's ids as 4 bytes each, which is small to keep and quick to put on end."""
+        self.kept += len(piece)
         data = piece.encode()
         rank = self.ranks.get(data)
         return array("i", self.tree(data) if rank is None else (rank,)).tobytes()
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a whole text."""
-        return np.frombuffer(b"".join(map(self.piece, self.split(text))), np.int32)
+        ids = np.frombuffer(b"".join(map(self.piece, self.split(text))), np.int32)
+        if self.kept > CACHED_CHARS:
+            self.piece.cache_clear()
+            self.kept = 0
+        return ids
 
     def decode(self, ids) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))

@@ -11,6 +11,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+from cohortscope.llm import byte_pairs
 from cohortscope.llm.byte_pairs import PIECES, Encoder, decode_ids, encode_texts, read_ranks
 from cohortscope.llm.html_text import extract_text, main_text
 from cohortscope.llm.jobs import rank_file
@@ -52,6 +53,19 @@ def test_joining_encodings_gives_the_encoding_of_both():
         assert encoder.join(encoder.merged(data[:cut]), encoder.merged(data[cut:])) == encoder.merged(data)
 
 
+def test_long_unbroken_texts_are_encoded_whole_and_not_kept(monkeypatch):
+    monkeypatch.setattr(byte_pairs, "CACHED_CHARS", 1 << 20)
+    ranks = read_ranks(rank_file())
+    library = tiktoken.Encoding("own", pat_str=PIECES, mergeable_ranks=ranks, special_tokens={})
+    encoder = Encoder(ranks)
+    rng = random.Random(8)
+    text = "".join(rng.choices("acgtACGT", k=2_000_000))
+    assert encoder.encode("a few words").tolist() == library.encode_ordinary("a few words")
+    assert encoder.piece.cache_info().currsize == 3
+    assert encoder.encode(text).tolist() == library.encode_ordinary(text)
+    assert encoder.piece.cache_info().currsize == 0
+
+
 def lines_removed(rows):
     """Line dedup by its definition, one window at a time."""
     seen, out = set(), {}
