@@ -50,3 +50,12 @@ def test_per_run_join_broadcasts_the_parameters(spark, small_dir):
     plan = jobs.report_runs_batch(spark, small_dir)._jdf.queryExecution().toString()
     assert "BroadcastHashJoin" in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+@pytest.mark.parametrize("name", ["completed_cohorts_per_run", "timeline_per_run", "office_selection_exports",
+                                  "report_runs_site_map"])
+def test_rows_are_not_shuffled_once_per_run(spark, small_dir, name):
+    plan = _plan(getattr(jobs, name)(spark, small_dir))
+    keys = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan)
+    assert any("office#" in k for k in keys)
+    assert not any("office#" in k and "period_start#" in k for k in keys)
