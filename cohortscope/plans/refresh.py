@@ -19,10 +19,9 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import period_key_text, to_day
 from ..operators.filters import active_since, by_site_type
-from ..schema import RAW_SITE_COLUMNS
 from ..session import work_path
 from ..sources.sinks import write_csv, write_json_lines, write_parquet
-from ..sources.sites import typed_site_columns
+from ..sources.sites import site_cells, typed_site_columns
 from . import dashboard, report
 
 log = logging.getLogger("cohortscope.refresh")
@@ -38,6 +37,11 @@ def write_records(records: DataFrame, out_dir: str) -> DataFrame:
     return records
 
 
+def export_records(raw: DataFrame, out_dir: str) -> DataFrame:
+    """Every site as one JSON record, written under ``out_dir``; read from a staged copy of the sites' cells."""
+    return write_records(dashboard.cell_records(stage(site_cells(raw))), out_dir)
+
+
 def stage(df: DataFrame) -> DataFrame:
     """``df`` written as Parquet to a folder of this run's own, and read back.
 
@@ -85,12 +89,11 @@ def interactive_report(spark: SparkSession, raw: DataFrame, styles: DataFrame, *
     """
     to_day(start)
     out = out_dir or work_path(spark, "interactive_report")
-    # Repeated deliveries are exact copies, so they are removed before typing.
-    cells = raw.select("row_id", *[c for c in RAW_SITE_COLUMNS if c in raw.columns]).distinct()
+    cells = site_cells(raw)
     sites = stage(cells.select(*typed_site_columns(cells, recognition="date"),
-                               dashboard.site_record_column(cells).alias("record")))
+                               dashboard.site_record_column().alias("record")))
     loaded = sites.count()
-    write_records(sites.select("row_id", "record"), out)
+    records = write_records(sites.select("row_id", "record"), out)
     selected = by_site_type(active_since(sites, start), site_type)
     log.info("interactive report: %d sites loaded, %d kept since %s (%s)",
              loaded, selected.count(), start, site_type)
@@ -108,5 +111,5 @@ def interactive_report(spark: SparkSession, raw: DataFrame, styles: DataFrame, *
                   mode=REPLACE)
     write_parquet(dashboard.site_map_export(selected, styles, unique=True), f"{out}/map_export",
                   mode=REPLACE)
-    return sites.select("row_id", "record")
+    return records
 

@@ -26,8 +26,11 @@ def write_csv(df: DataFrame, path: str, *, single_file: bool = False,
 
 def write_json_lines(df: DataFrame, path: str, column: str = "record",
                      mode: str = "errorifexists") -> None:
-    """One JSON document per line, taken from a string column."""
-    df.select(column).write.mode(mode).text(path)
+    """One JSON document per line, taken from a string column, in gzip files.
+
+    Every line repeats the member names, so plain text would take several times the space.
+    """
+    df.select(column).write.mode(mode).option("compression", "gzip").text(path)
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
