@@ -21,7 +21,7 @@ from ..functions.dates import period_key_text, to_day
 from ..operators.filters import active_since, by_site_type
 from ..session import work_path
 from ..sources.sinks import write_csv, write_json_lines, write_parquet
-from ..sources.sites import site_cells, typed_site_columns
+from ..sources.sites import site_cells
 from . import dashboard, report
 
 log = logging.getLogger("cohortscope.refresh")
@@ -89,11 +89,10 @@ def interactive_report(spark: SparkSession, raw: DataFrame, styles: DataFrame, *
     """
     to_day(start)
     out = out_dir or work_path(spark, "interactive_report")
-    cells = site_cells(raw)
-    sites = stage(cells.select(*typed_site_columns(cells, recognition="date"),
-                               dashboard.site_record_column().alias("record")))
+    cells = stage(site_cells(raw))
+    sites = dashboard.dashboard_sites(cells)
     loaded = sites.count()
-    records = write_records(sites.select("row_id", "record"), out)
+    records = write_records(dashboard.cell_records(cells), out)
     selected = by_site_type(active_since(sites, start), site_type)
     log.info("interactive report: %d sites loaded, %d kept since %s (%s)",
              loaded, selected.count(), start, site_type)
